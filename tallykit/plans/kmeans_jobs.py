@@ -146,11 +146,11 @@ FROM {points} p LEFT JOIN (
 ) b ON p.point_id = b.point_id"""
 
 
-def _rounds_sql(rounds: int) -> str:
+def _rounds_sql(rounds: int, points: str = "plane_points", seeds: str = "start_centroids") -> str:
     """``WITH`` steps ``c0`` (seeds) to ``c<rounds>`` and assignments ``a1``.."""
-    steps = ["c0 AS MATERIALIZED (SELECT id, x, y, NULL::BIGINT AS n_points FROM start_centroids)"]
+    steps = [f"c0 AS MATERIALIZED (SELECT id, x, y, NULL::BIGINT AS n_points FROM {seeds})"]
     for r in range(1, rounds + 1):
-        steps.append(f"a{r} AS MATERIALIZED ({_assign_sql('plane_points', f'c{r - 1}')})")
+        steps.append(f"a{r} AS MATERIALIZED ({_assign_sql(points, f'c{r - 1}')})")
         steps.append(f"c{r} AS MATERIALIZED (SELECT id, sum(x) / count(*) AS x, sum(y) / count(*) AS y,"
                      f" CAST(count(*) AS BIGINT) AS n_points FROM a{r} GROUP BY id)")
     return "WITH " + ",\n".join(steps)
