@@ -120,6 +120,12 @@ def point_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.point_quality(read_table(spark, root, "plane_points"))
 
 
+def approx_point_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 1%, 25%, 50%, 75% and 99% quantiles of each finite coordinate."""
+    from tallykit.operators.sketches import axis_quantiles
+    return axis_quantiles(read_table(spark, root, "plane_points"))
+
+
 def seed_check(spark: SparkSession, root: str) -> DataFrame:
     """Seed ids given more than once, and ids that attract no point in round one."""
     seeds_df = read_table(spark, root, "start_centroids")

@@ -171,3 +171,16 @@ SELECT coalesce(f.file_name, s.file_name) AS file_name,
             ELSE true END AS mismatch
 FROM files f FULL OUTER JOIN stats s ON f.file_name = s.file_name
 """
+
+
+def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.003) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct words of the corpus."""
+    from tallykit.operators.sketches import approx_distinct
+    return approx_distinct(wc.tokenize(_lines(spark, root)), rsd=rsd)
+
+
+def approx_heavy_words(spark: SparkSession, root: str, phi: float = 0.005,
+                       eps: float = 0.001) -> DataFrame:
+    """Words holding at least ``phi`` of all tokens, with counts at most ``eps*N`` low."""
+    from tallykit.operators.sketches import heavy_hitters
+    return heavy_hitters(wc.tokenize(_lines(spark, root)), phi=phi, eps=eps)
