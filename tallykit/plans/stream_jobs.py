@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallykit.operators import checks
 from tallykit.operators import kmeans as km
 from tallykit.operators import windows as win
+from tallykit.plans.kmeans_jobs import KMEANS_LABELS_SQL
 from tallykit.plans.text_jobs import LOWER_SQL
 from tallykit.plans.workspace import new_scratch
 from tallykit.sources.merge import replace_range
@@ -90,3 +91,6 @@ def stream_label_points(spark: SparkSession, root: str, rounds: int = 10) -> Dat
     label_stream(spark, paths, [c.as_tuple() for c in final],
                  glob=table_path(root, "plane_points").rsplit("/", 1)[1])
     return spark.read.parquet(paths.sink).select("point_id", "id")
+
+
+STREAM_LABEL_POINTS_SQL = f"SELECT point_id, id FROM ({KMEANS_LABELS_SQL})"

@@ -74,23 +74,34 @@ def timer_window_word_count(lines: DataFrame, *, ts_col: str = "recv_ts", size_s
 
 
 def run_until_idle(query: StreamingQuery, *, settle_seconds: float = 2.0, poll_seconds: float = 0.5,
-                   max_wait_seconds: float = 600.0) -> None:
-    """Let a processing-time query drain its input and fire all timers, then stop it."""
-    query.processAllAvailable()
+                   max_wait_seconds: float = 900.0) -> None:
+    """Let a processing-time query drain its input and fire all timers, then stop it.
+
+    The query counts as idle once it has read input, and then no rows arrive
+    and no state is held for ``settle_seconds``. (Waiting with
+    ``processAllAvailable`` would not return: timers keep scheduling batches.)
+    """
     deadline = time.time() + max_wait_seconds
     quiet_since = None
-    while time.time() < deadline:
-        if query.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {query.exception()}")
-        progress = query.lastProgress
-        pending = 1
-        if progress and progress.get("stateOperators"):
-            pending = sum(op.get("numRowsTotal", 0) for op in progress["stateOperators"])
-        if pending == 0:
-            quiet_since = quiet_since or time.time()
-            if time.time() - quiet_since >= settle_seconds:
-                break
-        else:
-            quiet_since = None
-        time.sleep(poll_seconds)
-    query.stop()
+    seen_input = False
+    try:
+        while time.time() < deadline:
+            if query.exception() is not None:
+                raise RuntimeError(f"streaming query failed: {query.exception()}")
+            progress = query.lastProgress
+            idle = False
+            if progress:
+                rows = progress.get("numInputRows", 0)
+                seen_input = seen_input or rows > 0
+                held = sum(op.get("numRowsTotal", 0) for op in progress.get("stateOperators", []))
+                idle = seen_input and rows == 0 and held == 0
+            if idle:
+                quiet_since = quiet_since or time.time()
+                if time.time() - quiet_since >= settle_seconds:
+                    return
+            else:
+                quiet_since = None
+            time.sleep(poll_seconds)
+        raise TimeoutError("stream did not become idle in time")
+    finally:
+        query.stop()
