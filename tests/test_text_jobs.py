@@ -25,3 +25,28 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_incremental_merge(spark, request, which):
+    from tallykit.plans import incremental
+    root = request.getfixturevalue(which)
+    assert_same(incremental.word_count_incremental_merge(spark, root), root,
+                incremental.WORD_COUNT_INCREMENTAL_MERGE_SQL)
+
+
+def test_incremental_table_skips_applied_batches(spark):
+    import uuid
+
+    from tallykit.plans.incremental import WordCountTable
+    path = spark.conf.get("spark.checkpoint.dir") + "/wc-table-" + uuid.uuid4().hex
+    table = WordCountTable(spark, path)
+    one = spark.createDataFrame([("a", 2), ("b", 1)], "word STRING, count BIGINT")
+    two = spark.createDataFrame([("a", 1), ("c", 5)], "word STRING, count BIGINT")
+    assert table.merge(1, one)
+    assert not table.merge(1, one)
+    assert table.merge(2, two)
+    assert not table.merge(2, two)
+    with pytest.raises(ValueError):
+        table.merge(0, one)
+    assert sorted(map(tuple, table.current().collect())) == [("a", 3), ("b", 1), ("c", 5)]
