@@ -15,13 +15,15 @@ from tallykit.operators import checks
 from tallykit.operators import kmeans as km
 from tallykit.plans.workspace import new_scratch
 from tallykit.sources import files
-from tallykit.sources.tables import read_table, spread
+from tallykit.sources.tables import read_table
 
 ROUNDS = 10
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "plane_points"))
+    # Not spread over more partitions: the rounds re-read the persisted
+    # coordinates, and splitting a small table only adds tasks per round.
+    return read_table(spark, root, "plane_points")
 
 
 def _seeds(spark: SparkSession, root: str) -> list[tuple[int, float, float]]:

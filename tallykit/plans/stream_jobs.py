@@ -83,7 +83,7 @@ FROM socket_lines GROUP BY port
 
 def stream_label_points(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
     """Fit centroids in batch, then label the point table read as a stream."""
-    points = spread(read_table(spark, root, "plane_points"))
+    points = read_table(spark, root, "plane_points")
     seeds = km.collect_centroids(read_table(spark, root, "start_centroids"))
     final = km.fit(points, seeds, rounds)[1]
     base = new_scratch(spark, "label_stream")
