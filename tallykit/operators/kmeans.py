@@ -70,7 +70,8 @@ def _vectorised_assign(points: DataFrame, cents: list[tuple[int, float, float]],
     """Nearest-centroid search in NumPy blocks for centroid sets too large to inline.
 
     The centroid arrays travel once per executor as a broadcast variable; each
-    Arrow batch of points is compared with them in chunks. The arithmetic is
+    Arrow batch of points is compared with them in chunks.
+    With no centroids at all every point gets -1. The arithmetic is
     the same IEEE sequence as the SQL expression, so results agree bit for bit.
     """
     import numpy as np
@@ -84,12 +85,15 @@ def _vectorised_assign(points: DataFrame, cents: list[tuple[int, float, float]],
         T.StructField(id_col, T.IntegerType(), False), T.StructField(dist_col, T.DoubleType(), True)])
 
     def assign_batches(batches):
+        import pyarrow as pa
+
         c_ids, c_xs, c_ys = shared.value
-        for pdf in batches:
-            px = pdf[x_col].to_numpy(dtype=np.float64)
-            py = pdf[y_col].to_numpy(dtype=np.float64)
-            best_d = np.full(len(pdf), np.inf)
-            best_i = np.full(len(pdf), -1, dtype=np.int64)
+        for batch in batches:
+            rows = batch.num_rows
+            px = batch.column(x_col).to_numpy(zero_copy_only=False).astype(np.float64)
+            py = batch.column(y_col).to_numpy(zero_copy_only=False).astype(np.float64)
+            best_d = np.full(rows, np.inf)
+            best_i = np.full(rows, -1, dtype=np.int64)
             for start in range(0, len(c_ids), _CENTROID_CHUNK):
                 cx = c_xs[start:start + _CENTROID_CHUNK]
                 cy = c_ys[start:start + _CENTROID_CHUNK]
@@ -98,19 +102,19 @@ def _vectorised_assign(points: DataFrame, cents: list[tuple[int, float, float]],
                     dy = py[:, None] - cy[None, :]
                     d = np.sqrt(dx * dx + dy * dy)
                 d = np.where(d < MAX_FINITE, d, np.inf)
-                j = np.argmin(d, axis=1) if d.shape[1] else np.zeros(len(pdf), dtype=np.int64)
-                dj = d[np.arange(len(pdf)), j]
+                j = np.argmin(d, axis=1)
+                dj = d[np.arange(rows), j]
                 better = dj < best_d
                 best_d = np.where(better, dj, best_d)
                 best_i = np.where(better, c_ids[start + j], best_i)
             found = np.isfinite(best_d)
-            out = pdf.copy()
-            out[id_col] = np.where(found, best_i, -1).astype(np.int32)
-            out[dist_col] = np.where(found, best_d, np.nan)
-            out.loc[~found, dist_col] = None
-            yield out
+            ids_out = pa.array(np.where(found, best_i, -1).astype(np.int32))
+            dist_out = pa.array(np.where(found, best_d, 0.0), mask=~found)
+            # Arrow in and out, so NaN coordinates pass through as NaN.
+            yield pa.RecordBatch.from_arrays(batch.columns + [ids_out, dist_out],
+                                             names=batch.schema.names + [id_col, dist_col])
 
-    return points.mapInPandas(assign_batches, schema)
+    return points.mapInArrow(assign_batches, schema)
 
 
 def assign(points: DataFrame, centroids: Sequence[Sequence], *, x_col: str = "x",

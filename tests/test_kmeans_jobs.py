@@ -118,8 +118,10 @@ def test_vectorised_assignment_agrees(spark, sf001, monkeypatch):
     inline = {r["point_id"]: (r["id"], r["d"]) for r in
               km.assign(points, seeds, dist_col="d").collect()}
     monkeypatch.setattr(km, "MAX_INLINE_CENTROIDS", 0)
-    vec = {r["point_id"]: (r["id"], r["d"]) for r in
-           km.assign(points, seeds, dist_col="d").collect()}
+    vec_rows = km.assign(points, seeds, dist_col="d").collect()
+    vec = {r["point_id"]: (r["id"], r["d"]) for r in vec_rows}
+    assert sum(1 for r in vec_rows if r["x"] is not None and math.isnan(r["x"])) == \
+        points.where("isnan(x)").count()
     assert inline.keys() == vec.keys()
     for k, (i, d) in inline.items():
         j, e = vec[k]
