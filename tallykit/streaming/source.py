@@ -56,6 +56,22 @@ def line_stream(spark: SparkSession, path: str, *, schema: str | T.StructType =
     return data.unionByName(control)
 
 
+def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP text source, shaped like the recorded line stream.
+
+    ``recv_ts`` is the processing time at which the micro-batch read the
+    line, ``port`` the port listened on; sender fields are null. Spark's
+    socket source keeps no replayable offsets, so it suits demonstrations;
+    production input should come from a replayable source (Kafka, files).
+    """
+    raw = (spark.readStream.format("socket").option("host", host).option("port", str(port))
+           .load())
+    return raw.select(
+        F.lit(None).cast("bigint").alias("seq"), F.lit(port).cast("int").alias("port"),
+        F.lit(None).cast("timestamp").alias("sent_ts"), F.current_timestamp().alias("recv_ts"),
+        F.col("value").alias("line"), F.lit(False).alias(END_FLAG))
+
+
 def close_input(spark: SparkSession, control_path: str,
                 schema: str | T.StructType = LINE_SCHEMA) -> None:
     """Signal the end of input: one marker row whose timestamps lie beyond every window."""
