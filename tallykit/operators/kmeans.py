@@ -292,12 +292,14 @@ def pair_distances(points: DataFrame, centroids: Sequence[Sequence], *, x_col: s
                    y_col: str = "y", keep: Sequence[str] = ("point_id",)) -> DataFrame:
     """Every point against every centroid row: ``(*keep, id, cx, cy, distance)``.
 
-    The output has ``points x centroids`` rows by definition; the centroid
-    rows are exploded from a literal array inside each task.
+    The output has ``points x centroids`` rows by definition. Up to
+    ``MAX_INLINE_CENTROIDS`` rows the centroids are exploded from a literal
+    array inside each task; beyond that they travel once per executor as a
+    broadcast variable and each Arrow batch of points is expanded in chunks.
     """
     cents = sorted_centroids(centroids)
     if len(cents) > MAX_INLINE_CENTROIDS:
-        raise ValueError(f"{len(cents)} centroids exceed the inline limit of {MAX_INLINE_CENTROIDS}")
+        return _vectorised_pairs(points, cents, x_col, y_col, list(keep))
     arr = F.array(*[F.struct(F.lit(cid).cast("int").alias("id"), F.lit(cx).alias("cx"),
                              F.lit(cy).alias("cy")) for cid, cx, cy in cents]) if cents \
         else F.array().cast("array<struct<id:int,cx:double,cy:double>>")
@@ -305,3 +307,41 @@ def pair_distances(points: DataFrame, centroids: Sequence[Sequence], *, x_col: s
     return exploded.select(*keep, F.col("c.id").alias("id"), F.col("c.cx").alias("cx"),
                            F.col("c.cy").alias("cy"),
                            distance(x_col, y_col, F.col("c.cx"), F.col("c.cy")).alias("distance"))
+
+
+def _vectorised_pairs(points: DataFrame, cents: list[tuple[int, float, float]], x_col: str,
+                      y_col: str, keep: list[str]) -> DataFrame:
+    """All point-centroid pairs for large centroid sets, in Arrow batches."""
+    import numpy as np
+
+    spark = points.sparkSession
+    ids = np.array([c[0] for c in cents], dtype=np.int32)
+    xs = np.array([c[1] for c in cents], dtype=np.float64)
+    ys = np.array([c[2] for c in cents], dtype=np.float64)
+    shared = spark.sparkContext.broadcast((ids, xs, ys))
+    fields = [points.schema[k] for k in keep] + [
+        T.StructField("id", T.IntegerType(), False), T.StructField("cx", T.DoubleType(), False),
+        T.StructField("cy", T.DoubleType(), False), T.StructField("distance", T.DoubleType(), True)]
+
+    def expand(batches):
+        import pyarrow as pa
+
+        c_ids, c_xs, c_ys = shared.value
+        for batch in batches:
+            px = batch.column(x_col).to_numpy(zero_copy_only=False).astype(np.float64)
+            py = batch.column(y_col).to_numpy(zero_copy_only=False).astype(np.float64)
+            for start in range(0, len(c_ids), _CENTROID_CHUNK):
+                cid = c_ids[start:start + _CENTROID_CHUNK]
+                cx = c_xs[start:start + _CENTROID_CHUNK]
+                cy = c_ys[start:start + _CENTROID_CHUNK]
+                with np.errstate(over="ignore", invalid="ignore"):
+                    dx = px[:, None] - cx[None, :]
+                    dy = py[:, None] - cy[None, :]
+                    d = np.sqrt(dx * dx + dy * dy).ravel()
+                take = pa.array(np.repeat(np.arange(batch.num_rows), len(cid)))
+                cols = [batch.column(k).take(take) for k in keep]
+                cols += [pa.array(np.tile(cid, batch.num_rows)), pa.array(np.tile(cx, batch.num_rows)),
+                         pa.array(np.tile(cy, batch.num_rows)), pa.array(d)]
+                yield pa.RecordBatch.from_arrays(cols, names=keep + ["id", "cx", "cy", "distance"])
+
+    return points.select(*keep, x_col, y_col).mapInArrow(expand, T.StructType(fields))

@@ -144,3 +144,14 @@ def test_converged_stops_early(spark, sf001):
     rounds = {r["rounds"] for r in out}
     assert len(rounds) == 1 and 1 <= rounds.pop() <= 100
     assert sum(r["n_points"] for r in out) == 10000
+
+
+def test_vectorised_pairs_agree(spark, sf001, monkeypatch):
+    from tallykit.sources.tables import read_table
+    points = read_table(spark, sf001, "plane_points")
+    seeds = km.collect_centroids(read_table(spark, sf001, "start_centroids"))
+    inline = sorted(map(tuple, km.pair_distances(points, seeds).collect()), key=repr)
+    monkeypatch.setattr(km, "MAX_INLINE_CENTROIDS", 0)
+    vec = sorted(map(tuple, km.pair_distances(points, seeds).collect()), key=repr)
+    assert len(inline) == len(vec) == points.count() * len(seeds)
+    assert repr(inline) == repr(vec)
