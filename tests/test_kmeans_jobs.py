@@ -32,8 +32,7 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
-# The default data set of the original k-means example: 40 points in four
-# groups of ten, and four seed centroids.
+# A small golden data set: 40 points in four groups of ten, and four seed centroids.
 DEFAULT_POINTS = [
     (-14.22, -48.01), (-22.78, 37.10), (56.18, -42.99), (35.04, 50.29),
     (-9.53, -46.26), (-34.35, 48.25), (55.82, -57.49), (21.03, 54.64),
