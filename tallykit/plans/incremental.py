@@ -36,17 +36,19 @@ class WordCountTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _ledger(self) -> DataFrame | None:
-        return read_or_none(self.spark, f"{self.path}/_ledger")
+        self._applied: set[int] | None = None
 
     def applied(self) -> set[int]:
-        ledger = self._ledger()
-        return set() if ledger is None else {int(r[0]) for r in ledger.select("batch_id").collect()}
+        """Batch ids in the ledger, read once per object (one writer at a time)."""
+        if self._applied is None:
+            ledger = read_or_none(self.spark, f"{self.path}/_ledger")
+            self._applied = set() if ledger is None else {
+                int(r[0]) for r in ledger.select("batch_id").collect()}
+        return self._applied
 
     def latest(self) -> int | None:
-        ledger = self._ledger()
-        return None if ledger is None else ledger.agg(F.max("batch_id")).first()[0]
+        applied = self.applied()
+        return max(applied) if applied else None
 
     def current(self) -> DataFrame | None:
         """The table as of the newest applied batch, or None before the first."""
@@ -69,13 +71,15 @@ class WordCountTable:
         entry = self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
         entry.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_ledger")
+        self.applied().add(batch_id)
         return True
 
 
 def hourly_batches(corpus_files: DataFrame) -> DataFrame:
-    """``(file_name, batch_id)``: the UTC hour a listed file arrived, as yyyyMMddHH."""
-    return corpus_files.where(F.col("arrived_ts").isNotNull()).select(
-        "file_name", F.date_format(F.col("arrived_ts"), "yyyyMMddHH").cast("bigint").alias("batch_id"))
+    """``(file_name, batch_id)``: the UTC hour a listed file arrived, counted in
+    hours since 1970-01-01 00:00 UTC (independent of the session time zone)."""
+    hour = F.floor(F.unix_micros(F.col("arrived_ts")) / F.lit(3_600_000_000)).cast("bigint")
+    return corpus_files.where(F.col("arrived_ts").isNotNull()).select("file_name", hour.alias("batch_id"))
 
 
 def batch_deltas(lines: DataFrame, batches: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def stream_backfill_word_count(spark: SparkSession, root: str, lo: str | None =
         lines = lines.where(F.col("recv_ts") < F.lit(hi).cast("timestamp"))
     counts = win.windowed_word_count(lines)
     target = target or new_scratch(spark, "window_counts")
-    hour = F.date_format(F.col("window_start"), "yyyyMMddHH").cast("int")
+    hour = F.floor(F.unix_micros(F.col("window_start")) / F.lit(3_600_000_000)).cast("int")
     replace_range(counts.withColumn("window_hour", hour), target, "window_start",
                   None if lo is None else F.lit(lo).cast("timestamp"),
                   None if hi is None else F.lit(hi).cast("timestamp"), "window_hour")

@@ -142,7 +142,8 @@ def trending_words(spark: SparkSession, paths: StreamPaths, *, k: int = 3,
 
 
 def _hour_bucket(col: str) -> F.Column:
-    return F.date_format(F.col(col), "yyyyMMddHH").cast("int")
+    """Hours since 1970-01-01 00:00 UTC, a partition key independent of the session time zone."""
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(3_600_000_000)).cast("int")
 
 
 def event_time_upsert(spark: SparkSession, paths: StreamPaths, *, size: str = "5 seconds",
