@@ -33,7 +33,7 @@ def _flush_on_timer(size_ms: int, grace_ms: int):
     import pandas as pd
 
     def step(key, batches, state):
-        (window_start,) = key
+        window_start = key[0]
         if state.hasTimedOut:
             words, counts, end_ms = state.get
             state.remove()
@@ -58,17 +58,23 @@ def _flush_on_timer(size_ms: int, grace_ms: int):
 
 
 def timer_window_word_count(lines: DataFrame, *, ts_col: str = "recv_ts", size_seconds: int = 5,
-                            grace_ms: int = 200, trim: bool = False) -> DataFrame:
+                            grace_ms: int = 200, trim: bool = False, buckets: int = 16) -> DataFrame:
     """Streaming ``(window_start, window_end, word, count)``, emitted when each
     window's processing-time timer fires. ``ts_col`` is the arrival time;
-    for live input stamp it with ``current_timestamp()`` on ingestion."""
+    for live input stamp it with ``current_timestamp()`` on ingestion.
+
+    State is kept per window and word bucket (a hash of the word modulo
+    ``buckets``), so a busy window is spread over that many groups and tasks
+    instead of landing whole in one.
+    """
     lines = without_marker(lines)
     size_us = size_seconds * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros(F.col(ts_col)) / size_us) * size_us)
     words = lines.select(start.alias("window_start"), F.explode(comma_tokens("line")).alias("word"))
     if trim:
         words = words.withColumn("word", trim_control(F.col("word")))
-    return words.groupBy("window_start").applyInPandasWithState(
+    words = words.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int"))
+    return words.groupBy("window_start", "bucket").applyInPandasWithState(
         _flush_on_timer(size_seconds * 1000, grace_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
 
