@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallykit.functions.text import comma_tokens, trim_control
+from tallykit.functions.text import comma_tokens, token_array, trim_control
 from tallykit.streaming.source import without_marker
 
 
@@ -67,7 +67,6 @@ def windowed_word_count(lines: DataFrame, *, ts_col: str = "recv_ts", size: str
 
 
 def _tokens(delimiter: str):
-    from tallykit.functions.text import token_array
     return token_array("line", delimiter, strip_cr=False)
 
 

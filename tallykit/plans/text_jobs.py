@@ -9,7 +9,6 @@ tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallykit.operators import wordcount as wc
 from tallykit.plans.workspace import new_scratch

@@ -199,13 +199,12 @@ def ingest_lines(spark: SparkSession, paths: StreamPaths, *, dedup: bool = False
     run(_append_files(lines.select(*columns), paths))
 
 
-def read_partitioned_lines(spark: SparkSession, sink: str) -> DataFrame:
+def read_partitioned_lines(spark: SparkSession, sink: str, size_seconds: int = 5) -> DataFrame:
     """Read a text sink partitioned by ``window_start`` as ``(window_start, window_end, line)``."""
     df = spark.read.option("lineSep", "\n").text(sink)
     start = F.col("window_start").cast("timestamp")
-    return df.select(start.alias("window_start"),
-                     (start + F.expr("INTERVAL 5 SECONDS")).alias("window_end"),
-                     F.col("value").alias("line"))
+    end = F.timestamp_micros(F.unix_micros(start) + F.lit(size_seconds * 1_000_000))
+    return df.select(start.alias("window_start"), end.alias("window_end"), F.col("value").alias("line"))
 
 
 def count_min_stream(spark: SparkSession, paths: StreamPaths, *, depth: int, width: int,
