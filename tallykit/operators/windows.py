@@ -20,19 +20,29 @@ from tallykit.streaming.source import without_marker
 
 
 def prepare_lines(lines: DataFrame, *, watermark_col: str = "recv_ts",
-                  watermark: str | None = "0 seconds", dedup_key: str | None = None) -> DataFrame:
+                  watermark: str | None = "0 seconds", dedup_key: str | None = None,
+                  fold_copies: bool = False) -> DataFrame:
     """Watermark (streams only), drop end markers, and drop redelivered copies.
 
     Copies of a message share ``dedup_key`` and are identical rows; on a
     stream the key is remembered until the watermark passes the copy's own
     timestamp, so state stays bounded by the lateness allowed.
+
+    With ``fold_copies`` the copies are instead folded by grouping on the
+    whole row (which includes the watermarked timestamp): the aggregate runs
+    a partial pass in every task first, so even a message delivered a
+    million times sends one row per task through the shuffle. A folded row
+    is released once the watermark passes its timestamp. Later stateful
+    steps must then run in append mode.
     """
     if lines.isStreaming and watermark is not None:
         lines = lines.withWatermark(watermark_col, watermark)
         lines = without_marker(lines, watermark_col)
     else:
         lines = without_marker(lines)
-    if dedup_key:
+    if dedup_key and fold_copies:
+        lines = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
+    elif dedup_key:
         if lines.isStreaming:
             lines = lines.dropDuplicatesWithinWatermark([dedup_key])
         else:
@@ -44,7 +54,7 @@ def windowed_word_count(lines: DataFrame, *, ts_col: str = "recv_ts", size: str
                         slide: str | None = None, delimiter: str = ",", trim: bool = False,
                         keys: Sequence[str] = (), watermark: str | None = "0 seconds",
                         watermark_col: str | None = None, dedup_key: str | None = None,
-                        drop_null_ts: bool = False) -> DataFrame:
+                        fold_copies: bool = False, drop_null_ts: bool = False) -> DataFrame:
     """``(*keys, window_start, window_end, word, count)`` per window of ``ts_col``.
 
     Tokens: the whole line lower-cased, split on the literal ``delimiter``,
@@ -53,7 +63,7 @@ def windowed_word_count(lines: DataFrame, *, ts_col: str = "recv_ts", size: str
     windows; ``keys`` keeps counts apart per key (for example ``port``).
     """
     lines = prepare_lines(lines, watermark_col=watermark_col or ts_col, watermark=watermark,
-                          dedup_key=dedup_key)
+                          dedup_key=dedup_key, fold_copies=fold_copies)
     if drop_null_ts:
         lines = lines.where(F.col(ts_col).isNotNull())
     words = lines.select(*keys, ts_col, F.explode(comma_tokens("line") if delimiter == ","

@@ -91,8 +91,8 @@ def window_word_count(spark: SparkSession, paths: StreamPaths, *, trim: bool = F
     if port is not None:
         lines = lines.where((F.col("port") == port) | F.col("end_of_input"))
     counts = win.windowed_word_count(lines, trim=trim, keys=("port",) if per_port else (),
-                                     dedup_key="seq" if dedup else None, size=size, slide=slide,
-                                     watermark=watermark)
+                                     dedup_key="seq" if dedup else None, fold_copies=dedup,
+                                     size=size, slide=slide, watermark=watermark)
     if render is None:
         start = _append_files(counts, paths)
     else:
@@ -188,15 +188,20 @@ def ingest_lines(spark: SparkSession, paths: StreamPaths, *, dedup: bool = False
                  watermark: str = "0 seconds", max_files_per_trigger: int | None = 1) -> None:
     """Append received lines to a Parquet table, each delivered row once.
 
-    With ``dedup`` a message is kept once however often it was delivered; its
-    ``seq`` is remembered until the watermark passes the copy's arrival time.
+    With ``dedup`` a message is kept once however often it was delivered:
+    copies are folded by a grouped aggregate (partial in every task, so a
+    much-repeated message cannot swamp one task), and each message is
+    appended once the watermark passes its arrival time; the end of input
+    releases the last ones.
     """
-    lines = line_stream(spark, paths.source, max_files_per_trigger=max_files_per_trigger)
     if dedup:
-        lines = win.prepare_lines(lines, watermark_col="recv_ts", watermark=watermark, dedup_key="seq")
+        lines = _lines(spark, paths, max_files_per_trigger)
+        lines = win.prepare_lines(lines, watermark_col="recv_ts", watermark=watermark, dedup_key="seq",
+                                  fold_copies=True)
+        _drive(spark, paths, _append_files(lines.select(*columns), paths), finish=True)
     else:
-        lines = lines.drop("end_of_input")
-    run(_append_files(lines.select(*columns), paths))
+        lines = line_stream(spark, paths.source, max_files_per_trigger=max_files_per_trigger)
+        run(_append_files(lines.drop("end_of_input").select(*columns), paths))
 
 
 def read_partitioned_lines(spark: SparkSession, sink: str, size_seconds: int = 5) -> DataFrame:

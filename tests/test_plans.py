@@ -57,3 +57,10 @@ def test_count_min_lookup_broadcasts_the_sketch(spark, sf001):
     assert "BroadcastHashJoin" in text
     # The words are shuffled once (for distinct); the lookup keeps their partitioning.
     assert text.count("Exchange hashpartitioning(word") == 1
+
+
+def test_folding_copies_aggregates_before_the_shuffle(spark, sf001):
+    lines = read_table(spark, sf001, "socket_lines")
+    text = plan(win.prepare_lines(lines, dedup_key="seq", fold_copies=True))
+    assert "partial_count" in text
+    assert text.count("Exchange hashpartitioning") == 1
