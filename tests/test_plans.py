@@ -62,5 +62,6 @@ def test_count_min_lookup_broadcasts_the_sketch(spark, sf001):
 def test_folding_copies_aggregates_before_the_shuffle(spark, sf001):
     lines = read_table(spark, sf001, "socket_lines")
     text = plan(win.prepare_lines(lines, dedup_key="seq", fold_copies=True))
-    assert "partial_count" in text
+    # One aggregate on each side of the single shuffle: the first folds copies per task.
+    assert text.count("HashAggregate(keys=[seq") == 2
     assert text.count("Exchange hashpartitioning") == 1
