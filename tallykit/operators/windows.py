@@ -21,7 +21,7 @@ from tallykit.streaming.source import without_marker
 
 def prepare_lines(lines: DataFrame, *, watermark_col: str = "recv_ts",
                   watermark: str | None = "0 seconds", dedup_key: str | None = None,
-                  fold_copies: bool = False) -> DataFrame:
+                  fold_copies: bool = False, require: str | None = None) -> DataFrame:
     """Watermark (streams only), drop end markers, and drop redelivered copies.
 
     Copies of a message share ``dedup_key`` and are identical rows; on a
@@ -33,13 +33,16 @@ def prepare_lines(lines: DataFrame, *, watermark_col: str = "recv_ts",
     a partial pass in every task first, so even a message delivered a
     million times sends one row per task through the shuffle. A folded row
     is released once the watermark passes its timestamp. Later stateful
-    steps must then run in append mode.
+    steps must then run in append mode. ``require`` names a column whose
+    null rows are dropped before any state is kept for them.
     """
     if lines.isStreaming and watermark is not None:
         lines = lines.withWatermark(watermark_col, watermark)
         lines = without_marker(lines, watermark_col)
     else:
         lines = without_marker(lines)
+    if require:
+        lines = lines.where(F.col(require).isNotNull())
     if dedup_key and fold_copies:
         lines = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
     elif dedup_key:
@@ -63,9 +66,8 @@ def windowed_word_count(lines: DataFrame, *, ts_col: str = "recv_ts", size: str
     windows; ``keys`` keeps counts apart per key (for example ``port``).
     """
     lines = prepare_lines(lines, watermark_col=watermark_col or ts_col, watermark=watermark,
-                          dedup_key=dedup_key, fold_copies=fold_copies)
-    if drop_null_ts:
-        lines = lines.where(F.col(ts_col).isNotNull())
+                          dedup_key=dedup_key, fold_copies=fold_copies,
+                          require=ts_col if drop_null_ts else None)
     words = lines.select(*keys, ts_col, F.explode(comma_tokens("line") if delimiter == ","
                                                   else _tokens(delimiter)).alias("word"))
     if trim:

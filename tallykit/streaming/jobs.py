@@ -251,5 +251,5 @@ def event_time_windows(spark: SparkSession, paths: StreamPaths, *, size: str = "
     """
     lines = _lines(spark, paths, max_files_per_trigger)
     counts = win.windowed_word_count(lines, ts_col="sent_ts", size=size, watermark=lateness,
-                                     dedup_key="seq", drop_null_ts=True)
+                                     dedup_key="seq", fold_copies=True, drop_null_ts=True)
     _drive(spark, paths, _append_files(counts, paths), finish)
