@@ -74,6 +74,17 @@ def _append_files(df: DataFrame, paths: StreamPaths, fmt: str = "parquet",
     return start
 
 
+DEFAULT_PORT = 9999
+
+
+def port_argument(value, default: int = DEFAULT_PORT) -> int:
+    """A port job argument: an integer, else (missing or malformed) the default port."""
+    try:
+        return int(str(value).strip())
+    except (TypeError, ValueError):
+        return default
+
+
 def window_word_count(spark: SparkSession, paths: StreamPaths, *, trim: bool = False,
                       port: int | None = None, per_port: bool = False, dedup: bool = False,
                       size: str = "5 seconds", slide: str | None = None,

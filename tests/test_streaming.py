@@ -89,3 +89,11 @@ def test_dedup_counts_each_message_once(spark):
         time.sleep(0.05)
     jobs.window_word_count(spark, paths, dedup=True, finish=True)
     assert _result(spark, paths.sink) == [(0, "x", 1), (0, "y", 1)]
+
+
+def test_port_argument_falls_back_to_default():
+    assert jobs.port_argument("9001") == 9001
+    assert jobs.port_argument(" 8888 ") == 8888
+    assert jobs.port_argument(None) == 9999
+    assert jobs.port_argument("abc") == 9999
+    assert jobs.port_argument("90.5") == 9999
