@@ -29,16 +29,22 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def classify_rows(rows: DataFrame, *, points_prefix: str = POINTS_PREFIX,
-                  centroids_path: str = CENTROIDS_PATH) -> DataFrame:
+                  centroids_path: str = CENTROIDS_PATH, kind: str | None = None) -> DataFrame:
     """Judge every raw line: adds ``kind``, ``status``, ``reason``, ``id``, ``x``, ``y``.
 
-    ``kind`` is ``points``, ``centroids`` or null for an unknown file;
+    ``kind`` is ``points``, ``centroids`` or null for an unknown file, taken
+    from the path (a point-file prefix or the seed-file path) unless given;
     ``status`` is ``empty``, ``valid`` or ``rejected``; ``reason`` (for
     rejected lines) is ``unknown_file``, ``field_count`` or ``bad_value``.
     """
     raw, path = F.col("raw"), F.col("path")
-    kind = (F.when(path.startswith(points_prefix), F.lit("points"))
-            .when(path == centroids_path, F.lit("centroids")))
+    if kind is not None:
+        if kind not in ("points", "centroids"):
+            raise ValueError("kind must be 'points' or 'centroids'")
+        kind = F.lit(kind)
+    else:
+        kind = (F.when(path.startswith(points_prefix), F.lit("points"))
+                .when(path == centroids_path, F.lit("centroids")))
     fields = F.split(raw, " ", -1)
     n_fields = F.size(fields)
     field = [F.try_element_at(fields, F.lit(i + 1)) for i in range(3)]
@@ -91,6 +97,29 @@ def file_quality(rows: DataFrame) -> DataFrame:
         F.count_if(status == "valid").alias("n_valid"), F.count_if(status == "rejected").alias("n_rejected"))
 
 
+class RejectedRowsError(ValueError):
+    """Raised by a strict read when any non-empty line fails the schema."""
+
+
+def read_coordinate_files(spark: SparkSession, path: str, kind: str, *,
+                          strict: bool = False) -> DataFrame:
+    """Read point (``kind='points'``) or seed (``kind='centroids'``) files.
+
+    Returns the valid lines parsed: ``(path, x, y)`` for points and
+    ``(path, id, x, y)`` for seeds. Empty lines are skipped. Bad lines are
+    dropped from the result (``classify_rows`` keeps them with a reason), or
+    with ``strict`` the read fails on the first one, like a fail-fast reader.
+    """
+    judged = classify_rows(read_raw_lines(spark, path), kind=kind)
+    if strict:
+        bad = judged.where(F.col("status") == "rejected").select("path", "raw", "reason").limit(1).collect()
+        if bad:
+            r = bad[0]
+            raise RejectedRowsError(f"{r['path']}: {r['reason']} in line {r['raw']!r}")
+    cols = ["path", "x", "y"] if kind == "points" else ["path", "id", "x", "y"]
+    return judged.where(F.col("status") == "valid").select(*cols)
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read coordinate files as raw lines ``(path, raw)``, split at LF only.
 

@@ -57,3 +57,11 @@ def write_delimited(df: DataFrame, path: str, columns: Sequence[str], *, sep: st
 def render_delimited(df: DataFrame, columns: Sequence[str], *, sep: str = " ") -> DataFrame:
     """The ``line`` column ``write_delimited`` would write, as a DataFrame."""
     return df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("line"))
+
+
+def render_labelled_tuples(df: DataFrame, *, id_col: str = "id", x_col: str = "x",
+                           y_col: str = "y") -> DataFrame:
+    """``line = (id,x y)``, the printed form of a labelled point as an (id, point) pair."""
+    line = F.concat(F.lit("("), F.col(id_col).cast("string"), F.lit(","),
+                    F.col(x_col).cast("string"), F.lit(" "), F.col(y_col).cast("string"), F.lit(")"))
+    return df.select(line.alias("line"))

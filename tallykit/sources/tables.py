@@ -49,3 +49,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def from_rows(spark: SparkSession, name: str, rows) -> DataFrame:
+    """A small in-memory table with the fixed schema of table ``name``."""
+    return spark.createDataFrame(list(rows), SCHEMAS[name])

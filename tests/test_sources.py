@@ -45,3 +45,27 @@ def test_coordinate_files_read_and_judged(spark):
     assert judged == sorted([("1.5 2", "valid", None), ("-3 4e1", "valid", None),
                              ("7", "rejected", "field_count"), ("1\t2", "rejected", "field_count"),
                              ("", "empty", None)])
+
+
+def test_strict_coordinate_read_fails_fast(spark):
+    from tallykit.sources.coords import RejectedRowsError, read_coordinate_files
+    folder = tempfile.mkdtemp(prefix="tallykit-strict-")
+    # Made-up seed files: one clean, one with a short line.
+    with open(os.path.join(folder, "good.txt"), "w") as fh:
+        fh.write("1 0.5 2\n\n2 -1 3e0\n")
+    seeds = read_coordinate_files(spark, os.path.join(folder, "good.txt"), "centroids", strict=True)
+    assert sorted((r["id"], r["x"], r["y"]) for r in seeds.collect()) == [(1, 0.5, 2.0), (2, -1.0, 3.0)]
+    with open(os.path.join(folder, "bad.txt"), "w") as fh:
+        fh.write("1 0.5 2\n8 12.5\n")
+    with pytest.raises(RejectedRowsError):
+        read_coordinate_files(spark, os.path.join(folder, "bad.txt"), "centroids", strict=True)
+    lenient = read_coordinate_files(spark, os.path.join(folder, "bad.txt"), "centroids")
+    assert lenient.count() == 1
+
+
+def test_small_tables_and_tuple_rendering(spark):
+    from tallykit.sources.tables import from_rows
+    pts = from_rows(spark, "start_centroids", [(1, 6.2, 3.2), (2, 2.9, 5.7)])
+    assert pts.columns == ["id", "x", "y"]
+    lines = sorted(r["line"] for r in files.render_labelled_tuples(pts).collect())
+    assert lines == ["(1,6.2 3.2)", "(2,2.9 5.7)"]
