@@ -158,18 +158,24 @@ def _hour_bucket(col: str) -> F.Column:
 
 
 def event_time_upsert(spark: SparkSession, paths: StreamPaths, *, size: str = "5 seconds",
-                      max_files_per_trigger: int | None = 1, finish: bool = False) -> None:
+                      dedup: bool = True, max_files_per_trigger: int | None = 1,
+                      finish: bool = False) -> None:
     """Word counts in windows of the sender's clock, kept current by upserts.
 
-    Each message counts once (copies share ``seq``); lines without a sender
-    time are left out; late lines still land in their own window. The
-    aggregate runs in update mode, so every micro-batch emits the new totals
-    of the windows it touched, and they replace the old ones in the target
-    table (partitioned by the window's hour).
+    Each message counts once; lines without a sender time are left out; late
+    lines still land in their own window. The aggregate runs in update mode,
+    so every micro-batch emits the new totals of the windows it touched, and
+    they replace the old ones in the target table (partitioned by the
+    window's hour).
+
+    Pass ``dedup=False`` when the source already holds each message once,
+    such as the sink of ``ingest_lines(dedup=True)``: that job folds copies
+    with a partially aggregated grouping, while the streaming dedup used here
+    otherwise sends every copy of a message to the same task.
     """
     lines = _lines(spark, paths, max_files_per_trigger)
     counts = win.windowed_word_count(lines, ts_col="sent_ts", watermark_col="recv_ts", size=size,
-                                     dedup_key="seq", drop_null_ts=True)
+                                     dedup_key="seq" if dedup else None, drop_null_ts=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.withColumn("window_hour", _hour_bucket("window_start")), paths.sink,
