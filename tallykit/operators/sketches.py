@@ -70,12 +70,18 @@ def heavy_hitters(words: DataFrame, *, phi: float = 0.005, eps: float = 0.001,
     capacity = int(math.ceil(1.0 / eps))
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("est", T.LongType())])
     pieces = words.select(col).mapInPandas(_summary_per_partition(capacity, col), schema)
-    # At most ``capacity`` + 1 rows per input partition. Kept in memory because
-    # it is read twice: once for the token total, once for the report.
+    # At most ``capacity`` + 1 rows per input partition, read twice (total, then report).
     merged = pieces.groupBy("word").agg(F.sum("est").alias("est")).persist()
-    n_tokens = merged.where(F.col("word").isNull()).agg(F.sum("est")).first()[0] or 0
-    found = merged.where(F.col("word").isNotNull() & (F.col("est") >= F.lit((phi - eps) * n_tokens)))
-    return found.select("word", F.col("est").cast("bigint").alias("est_count"))
+    try:
+        n_tokens = merged.where(F.col("word").isNull()).agg(F.sum("est")).first()[0] or 0
+        found = merged.where(F.col("word").isNotNull() & (F.col("est") >= F.lit((phi - eps) * n_tokens)))
+        # Each reported word holds at least (phi - eps) of all tokens, so there
+        # are at most 1 / (phi - eps) of them: safe to bring back and rebuild.
+        rows = found.select("word", "est").collect()
+    finally:
+        merged.unpersist()
+    spark = words.sparkSession
+    return spark.createDataFrame([(r["word"], int(r["est"])) for r in rows], "word STRING, est_count BIGINT")
 
 
 # --- count-min -------------------------------------------------------------
