@@ -82,15 +82,29 @@ def hourly_batches(corpus_files: DataFrame) -> DataFrame:
     return corpus_files.where(F.col("arrived_ts").isNotNull()).select("file_name", hour.alias("batch_id"))
 
 
-def batch_deltas(lines: DataFrame, batches: DataFrame) -> DataFrame:
+# Manifest rows (one per file) up to which the manifest is broadcast to the line scan.
+MAX_BROADCAST_FILES = 2_000_000
+
+
+def batch_deltas(lines: DataFrame, batches: DataFrame,
+                 max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """``(batch_id, word, count)`` for all batches in one pass over the lines.
 
     Lines of files not in the manifest (or without an arrival time) drop out
-    in the join; the manifest has one row per file, far smaller than the
-    lines, and the planner broadcasts it while it is under its size limit.
+    in the join. A manifest of at most ``max_broadcast_files`` rows (checked
+    with a bounded count) is broadcast, so the lines are never shuffled for
+    the join. A larger one is joined after the lines are folded to
+    ``(file_name, word, count)``: the join then moves distinct pairs, not
+    lines, and a very large file is one row per word instead of a hot key.
     """
-    loaded = scan_lines(lines).join(batches, "file_name", "inner")
-    return wc.word_count_by(loaded, ["batch_id"])
+    lines = scan_lines(lines)
+    n_files = batches.limit(max_broadcast_files + 1).count()
+    if n_files <= max_broadcast_files:
+        loaded = lines.join(F.broadcast(batches), "file_name", "inner")
+        return wc.word_count_by(loaded, ["batch_id"])
+    per_file = wc.word_count_by(lines, ["file_name"])
+    joined = per_file.join(batches, "file_name", "inner")
+    return joined.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def apply_batches(spark: SparkSession, table: WordCountTable, deltas_path: str,

@@ -50,3 +50,13 @@ def test_incremental_table_skips_applied_batches(spark):
     with pytest.raises(ValueError):
         table.merge(0, one)
     assert sorted(map(tuple, table.current().collect())) == [("a", 3), ("b", 1), ("c", 5)]
+
+
+def test_batch_deltas_agree_with_and_without_broadcast(spark, sf001):
+    from tallykit.plans import incremental
+    from tallykit.sources.tables import read_table
+    lines = read_table(spark, sf001, "text_lines")
+    batches = incremental.hourly_batches(read_table(spark, sf001, "corpus_files"))
+    small = sorted(map(tuple, incremental.batch_deltas(lines, batches).collect()))
+    large = sorted(map(tuple, incremental.batch_deltas(lines, batches, max_broadcast_files=1).collect()))
+    assert small == large and small
