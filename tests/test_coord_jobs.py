@@ -25,6 +25,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_line_rules(spark):
+    # Made-up file lines for the test, most of them deliberately malformed.
     lines = [
         ("in/points/a.txt", "1.2 3", "valid"), ("in/points/a.txt", "1. .5", "valid"),
         ("in/points/a.txt", "NaN -Infinity", "valid"), ("in/points/a.txt", "+1e5 -2E-3", "valid"),
