@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallykit.llm.common import documents, scratch, written
+from tallykit.llm.language import detect_languages, fit_languages
 from tallykit.llm.mixing import count_words, mix_sources
+from tallykit.llm.neighbours import nearest
 from tallykit.llm.packing import cut_documents, pack
 from tallykit.llm.pii import find_pii
 from tallykit.llm.sharding import shuffle_into_shards
+from tallykit.llm.similar import link_similar
 from tallykit.llm.simhash import close_fingerprints, fingerprints, likeness
 from tallykit.llm.token_files import read_token_files, token_starts, write_token_files
 from tallykit.llm.tokens import encode_documents
+from tallykit.llm.toxicity import fit_toxicity, predict_toxicity
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,14 +31,17 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def source_weights(docs: DataFrame) -> list[tuple[str | None, float]]:
+    """Weights 5, 2, 1, repeating, for the sources in order of name, null last."""
+    names = [r["source"] for r in docs.select("source").distinct().collect()]
+    return [(n, (5, 2, 1)[i % 3]) for i, n in enumerate(sorted(names, key=lambda n: (n is None, n or "")))]
+
+
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mix the sources with weights 5, 2, 1, repeating in order of name, to 150% of all words."""
+    """Mix the sources to their weights and to 150% of all words."""
     docs = documents(spark, sf_dir)
-    names = [r["source"] for r in docs.select("source").distinct().collect()]
-    ordered = sorted(names, key=lambda n: (n is None, n or ""))
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    mixed = mix_sources(sized, [(n, (5, 2, 1)[i % 3]) for i, n in enumerate(ordered)], share=1.5, repeats=2)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(sized, source_weights(docs)).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,3 +125,41 @@ def store_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_files(encode_documents(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"), end_id=2), path)
     found = read_token_files(spark, path).select("place", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return found.join(token_starts(spark, path), "place").select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def link_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of at least 0.9 on runs of three words."""
+    return link_similar(documents(spark, sf_dir), words=3, percent=90)
+
+
+CATEGORIES = ["low_quality", "toxic"]
+#: Probability from which a document counts as toxic.
+TOXIC = 0.3
+
+
+def labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Known categories of some documents."""
+    table = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    return table.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+
+
+def rate_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of low quality, then of toxicity, for every document, and whether it counts as toxic."""
+    docs = documents(spark, sf_dir)
+    chain = fit_toxicity(docs, labels(spark, sf_dir), CATEGORIES)
+    rated = predict_toxicity(docs, chain, CATEGORIES, keep=["doc_id"])
+    return rated.select("doc_id", (F.col("p_toxic") >= TOXIC).alias("toxic"), "p_toxic", "p_low_quality")
+
+
+def detect_document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document; a third of the ids is held out of training to measure accuracy."""
+    docs = documents(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_languages(docs.where(~held_out))
+    return detect_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id."""
+    vectors = spark.read.parquet(f"{sf_dir.rstrip('/')}/embeddings.parquet")
+    return nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
