@@ -102,7 +102,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], samp
     counts = {r[last]: r["count"] for r in known.groupBy(last).count().collect()}
     share = F.when(F.col(last) == 1, sample / 2 / max(1, counts.get(1, 0))).otherwise(sample / 2 / max(1, counts.get(0, 0)))
     chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.join(docs.select(key, text), key).orderBy(key).select(text, *categories).toPandas()
+    # about ``sample`` ids, so the texts stay where they are
+    rows = docs.select(key, text).join(F.broadcast(chosen), key).orderBy(key).select(text, *categories).toPandas()
     return fit_chain(rows[text].tolist(), rows[categories].to_numpy().reshape(len(rows), len(categories)))
 
 
