@@ -137,6 +137,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probe: float = 0.
     for row in placed.groupBy("list").count().collect():
         held[row["list"]] = row["count"]
 
+    # so many sampled vectors are as close as about 3 k of all, with a margin for chance; that leaves k in the probed lists
+    expected = 3 * k * len(index.sample) / max(1, held.sum())
+    enough = math.ceil(expected + 3 * math.sqrt(expected)) + 3
+
     def ask(batches):
         for batch in batches:
             if not batch.num_rows:
@@ -147,8 +151,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probe: float = 0.
             # at least the share to probe, and on until enough candidates are met
             chosen = (np.arange(order.shape[1]) < math.ceil(probe * order.shape[1])) | (before <= k)
             near = np.sort(distances(asked, sent.value.sample), axis=1)
-            # more than k candidates are within this distance, even if the sample holds all vectors and some lists aren't probed
-            limit = near[:, 3 * k] if near.shape[1] > 3 * k else np.full(len(near), np.inf)
+            limit = near[:, enough] if near.shape[1] > enough else np.full(len(near), np.inf)
             lists = pa.array([order[i][chosen[i]].astype(np.int32) for i in range(len(order))], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(limit.astype(np.float64)), lists], ["id", "v", "limit", "lists"])
 
