@@ -24,13 +24,32 @@ from tallykit.llm.common import written
 SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
 
 
-def encode(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit values, padded with zeros to a multiple of four."""
-    padded = np.zeros(-(-len(values) // 4) * 4, dtype="<u4")
-    padded[: len(values)] = values
-    extra = (padded > 0xFF).astype(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
-    control = (extra.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), padded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes()
+def encode(values: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of each of several sequences of unsigned 32-bit values, which lie one after the other.
+
+    A sequence is padded with zeros to a multiple of four.
+    """
+    room = -(-sizes // 4) * 4
+    first = np.cumsum(room) - room
+    padded = np.zeros(int(room.sum()), dtype="<u4")
+    padded[np.arange(len(values)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)] = values
+    extra = (padded > 0xFF).astype(np.uint8)
+    for limit in (0xFFFF, 0xFFFFFF):
+        if padded.max(initial=0) > limit:
+            extra += padded > limit
+    control = (extra.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=1, dtype=np.uint8).tobytes()
+    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4, dtype=np.uint8) <= extra[:, None]].tobytes()
+    ends = np.concatenate(([0], np.cumsum(extra, dtype=np.int64) + np.arange(1, len(extra) + 1)))[np.append(first, len(padded))].tolist()
+    marks = np.append(first, len(padded)) // 4
+    return ([control[a:b] for a, b in zip(marks, marks[1:], strict=False)], [data[a:b] for a, b in zip(ends, ends[1:], strict=False)])
+
+
+def values_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a binary column in a row, without copying, and how many each entry has."""
+    offsets = np.frombuffer(column.buffers()[1], "<i4")[column.offset : column.offset + len(column) + 1]
+    if not len(column) or offsets[0] == offsets[-1]:
+        return np.zeros(0, "<u4"), np.zeros(len(column), dtype=np.int64)
+    return np.frombuffer(column.buffers()[2], "<u4", (offsets[-1] - offsets[0]) // 4, offsets[0]), np.diff(offsets).astype(np.int64) // 4
 
 
 def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -46,7 +65,7 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            found = np.bincount(values_of(batch.column(0))[0])
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
         ids = np.flatnonzero(total)
@@ -70,11 +89,11 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id") -> None
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.frombuffer(i, "<u4") for i in batch.column(1).to_pylist()]
-            pairs = [encode(sent.value[i]) for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array([c for c, _ in pairs], pa.binary()),
-                 pa.array([d for _, d in pairs], pa.binary())], ["key", "n_tokens", "control", "data"])
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                ids, sizes = values_of(part.column(1))
+                streams = (pa.array(s, pa.binary()) for s in encode(sent.value[ids], sizes))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), *streams], ["key", "n_tokens", "control", "data"])
 
     kind = tokens.schema[key].dataType.simpleString()
     coded = tokens.mapInArrow(code, f"key {kind}, n_tokens bigint, control binary, data binary")

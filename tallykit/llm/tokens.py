@@ -91,8 +91,10 @@ def encoder(definition: str) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         if UNUSUAL.search(text):
             return b"".join(map(words.__getitem__, text.split(" ")))
-        spaced = " ".join(CUT_OFF.sub(r" \g<0> ", text.lower()).split())
-        return array("I", words.merges.encode_ordinary(spaced + " ")).tobytes() if spaced else b""
+        spaced = CUT_OFF.sub(r" \g<0> ", text.lower())
+        for other in "\n\t\r\v\f":
+            spaced = spaced.replace(other, " ")
+        return array("I", words.merges.encode_ordinary(spaced + " ")).tobytes()
     return encode
 
 
