@@ -19,9 +19,10 @@ LANES = 0x0000000100000001
 def terms(text: Column, words: int) -> Column:
     """Hashes of each run of ``words`` lower-cased words; a shorter text is one run."""
     split = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(split) - words + 1, F.lit(1))),
-                       lambda i: F.xxhash64(F.slice(split, i, F.lit(words))))
-    return F.when(F.size(split) > 0, runs)
+    hashed = lambda found: F.transform(F.sequence(F.lit(1), F.greatest(F.size(found) - words + 1, F.lit(1))),
+                                       lambda i: F.xxhash64(F.slice(found, i, F.lit(words))))
+    # an array of one, so that the text is split once and not for each run
+    return F.get(F.transform(F.array(split), lambda found: F.when(F.size(found) > 0, hashed(found))), F.lit(0))
 
 
 def fingerprints(texts: DataFrame, key: list[str], text: str = "text", words: int = 5) -> DataFrame:
