@@ -29,6 +29,7 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 CHUNK = 1 << 22
 #: Bits of the filter for texts that need verification; it has this size for any input.
 FILTER_BITS = 1 << 23
+SKETCH_BITS = 512
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -109,6 +110,12 @@ def cell_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> np.ndarra
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bit sketch in which each shingle flips one bit, so two sketches differ in at most as many bits as the sets in shingles."""
+    flips = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
+
+
 def longs(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     flat = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
@@ -126,9 +133,10 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 signs = [(s.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mix(s)).tobytes()) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(signs, pa.binary()),
-                     longs([cell_keys(s, percent, edges) for s in sets])], ["id", "n_shingles", "signature", "keys"])
+                     longs([cell_keys(s, percent, edges) for s in sets]),
+                     longs([parity_bits(s) for s in sets])], ["id", "n_shingles", "signature", "keys", "bits"])
 
-    return docs.mapInArrow(run, "id bigint, n_shingles bigint, signature binary, keys array<bigint>")
+    return docs.mapInArrow(run, "id bigint, n_shingles bigint, signature binary, keys array<bigint>, bits array<bigint>")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -177,7 +185,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     sketches = written(sketch(docs, words, percent), "sketches")
     # equal sets are one from here on
     single = written(sketches.where("signature is not null").groupBy("signature").agg(
-        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys")), "distinct-sets")
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"),
+        F.any_value("bits").alias("bits")), "distinct-sets")
     cells = single.select("id", "n", F.explode("keys").alias("key"))
     crowded = cells.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = written(cells.join(crowded, "key"), "shared-cells")
@@ -191,9 +200,12 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
 
     placed = shared.join(found, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = placed.join(apart, "key")
-    other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    near = (F.col("component") < F.col("cb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))
+    placed = placed.join(apart, "key").join(single.select("id", "bits"), "id")
+    other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), F.col("bits").alias("bb"))
+    # bits in which the sketches differ, against the shingles in which sets of these sizes may
+    differ = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bb")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    near = ((F.col("component") < F.col("cb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))
+            & (differ * (100 + percent) <= (F.col("n") + F.col("nb")) * (100 - percent)))
     rest = placed.join(other, "key").where(near).select(F.col("id").alias("a"), "b").distinct()
     turned = tried.select(F.col("b").alias("a"), F.col("a").alias("b"))
     rest = written(rest.join(tried.union(turned), ["a", "b"], "left_anti"), "more-pairs")
