@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallykit.llm.common import written
@@ -172,6 +172,13 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     return pairs.join(of("a"), "a").join(of("b"), "b").where(enough).select("a", "b")
 
 
+def may_link(percent: int) -> Column:
+    """Whether sizes ``na, nb`` and bit sketches ``bits_a, bits_b`` of two sets leave room for enough similarity."""
+    n, m = F.col("na"), F.col("nb")
+    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ * (100 + percent) <= (n + m) * (100 - percent))
+
+
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its ``key``, ``n_shingles`` and ``component_id``: the smallest key that links lead to.
 
@@ -194,19 +201,16 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     drawn = shared.groupBy("id").agg(F.sum("members").alias("drawn"))
     centre = shared.join(drawn, "id").groupBy("key").agg(F.max(F.struct("drawn", -F.col("id"))).alias("c"))
     pairs = shared.join(centre.select("key", (-F.col("c.col2")).alias("b")), "key").select(F.col("id").alias("a"), "b").where("a <> b")
-    tried = written(pairs.distinct(), "pairs")
+    of = lambda side: single.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col("bits").alias(f"bits_{side}"))
+    tried = written(pairs.distinct().join(of("a"), "a").join(of("b"), "b").where(may_link(percent)).select("a", "b"), "pairs")
     links = written(verified(tried, docs, words, percent), "verified")
     found = components(links)
 
-    placed = shared.join(found, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    placed = shared.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = placed.join(apart, "key").join(single.select("id", "bits"), "id")
-    other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), F.col("bits").alias("bb"))
-    # bits in which the sketches differ, against the shingles in which sets of these sizes may
-    differ = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bb")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    near = ((F.col("component") < F.col("cb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))
-            & (differ * (100 + percent) <= (F.col("n") + F.col("nb")) * (100 - percent)))
-    rest = placed.join(other, "key").where(near).select(F.col("id").alias("a"), "b").distinct()
+    left = placed.join(apart, "key").select("key", F.col("id").alias("a"), F.col("component").alias("ca")).join(of("a"), "a")
+    right = left.select("key", *(F.col(c).alias(d) for c, d in (("a", "b"), ("ca", "cb"), ("na", "nb"), ("bits_a", "bits_b"))))
+    rest = left.join(right, "key").where((F.col("ca") < F.col("cb")) & may_link(percent)).select("a", "b").distinct()
     turned = tried.select(F.col("b").alias("a"), F.col("a").alias("b"))
     rest = written(rest.join(tried.union(turned), ["a", "b"], "left_anti"), "more-pairs")
     more = written(verified(rest, docs, words, percent), "more-verified")
