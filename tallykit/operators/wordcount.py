@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallykit.functions.text import space_tokens, token_array, trim_control
+from tallykit.functions.text import token_array, trim_control
 
 
 def tokenize(lines: DataFrame, *, line_col: str = "line", delimiter: str = " ",
@@ -69,18 +69,18 @@ def corpus_summary(lines: DataFrame, *, line_col: str = "line") -> DataFrame:
     """One row: ``n_lines, n_null_lines, n_tokens, n_words`` of the corpus.
 
     Line-level figures come from a global aggregate over the lines; the word
-    figures from the distinct words of ``word_count``. Both halves are unioned
+    figures from ``word_count``, so the text is tokenized once. Both halves are unioned
     and summed, so no join is needed and every step is a partial aggregate.
     """
     line = F.col(line_col)
     per_line = lines.select(
         F.lit(1).cast("bigint").alias("n_lines"),
         F.when(line.isNull(), 1).otherwise(0).cast("bigint").alias("n_null_lines"),
-        F.coalesce(F.size(space_tokens(line)), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.lit(0).cast("bigint").alias("n_tokens"),
         F.lit(0).cast("bigint").alias("n_words"))
     per_word = word_count(lines, line_col=line_col).select(
         F.lit(0).cast("bigint").alias("n_lines"), F.lit(0).cast("bigint").alias("n_null_lines"),
-        F.lit(0).cast("bigint").alias("n_tokens"), F.lit(1).cast("bigint").alias("n_words"))
+        F.col("count").alias("n_tokens"), F.lit(1).cast("bigint").alias("n_words"))
     both = per_line.unionByName(per_word)
     return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("n_lines", "n_null_lines", "n_tokens", "n_words")])

@@ -25,7 +25,7 @@ from tallykit.plans.text_jobs import BATCH_WORD_COUNT_SQL
 from tallykit.plans.workspace import new_scratch
 from tallykit.sources.files import scan_lines
 from tallykit.sources.merge import read_or_none
-from tallykit.sources.tables import read_table, spread
+from tallykit.sources.tables import read_table
 
 LEDGER_SCHEMA = "batch_id BIGINT, applied_at TIMESTAMP"
 
@@ -101,8 +101,8 @@ def batch_deltas(lines: DataFrame, batches: DataFrame,
     n_files = batches.limit(max_broadcast_files + 1).count()
     if n_files <= max_broadcast_files:
         loaded = lines.join(F.broadcast(batches), "file_name", "inner")
-        return wc.word_count_by(loaded, ["batch_id"])
-    per_file = wc.word_count_by(lines, ["file_name"])
+        return wc.word_count_by(loaded, ["batch_id"], strip_cr=False)
+    per_file = wc.word_count_by(lines, ["file_name"], strip_cr=False)
     joined = per_file.join(batches, "file_name", "inner")
     return joined.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
@@ -129,7 +129,7 @@ def word_count_incremental_merge(spark: SparkSession, root: str, table_path: str
     and started again, and the newest batch is then offered once more; the
     ledger makes both harmless. Returns the table after all batches.
     """
-    lines = spread(read_table(spark, root, "text_lines"))
+    lines = read_table(spark, root, "text_lines")
     batches = hourly_batches(read_table(spark, root, "corpus_files"))
     base = new_scratch(spark, "incremental_word_count")
     deltas_path = f"{base}/deltas"

@@ -18,13 +18,13 @@ from tallykit.plans.kmeans_jobs import KMEANS_LABELS_SQL
 from tallykit.plans.text_jobs import LOWER_SQL
 from tallykit.plans.workspace import new_scratch
 from tallykit.sources.merge import replace_range
-from tallykit.sources.tables import read_table, spread, table_path
+from tallykit.sources.tables import read_table, table_path
 from tallykit.streaming import jobs
 from tallykit.streaming.kmeans import label_stream
 
 
 def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "socket_lines"))
+    return read_table(spark, root, "socket_lines")
 
 
 def stream_backfill_word_count(spark: SparkSession, root: str, lo: str | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallykit.operators import wordcount as wc
 from tallykit.plans.workspace import new_scratch
 from tallykit.sources import files
-from tallykit.sources.tables import read_table, spread
+from tallykit.sources.tables import read_table
 
 # SQL lower-casing by the Unicode default full mapping: plain lower() plus the
 # special cases İ -> i + U+0307, ẞ -> ß and a word-final Σ -> ς (a Σ after a
@@ -23,7 +23,7 @@ LOWER_SQL = (r"lower(regexp_replace(replace(replace({0}, 'İ', 'i' || chr(775)),
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "text_lines"))
+    return read_table(spark, root, "text_lines")
 
 
 def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     split on single spaces; empty tokens are dropped. The result is written
     to a scratch folder and read back, as the job's output table.
     """
-    counts = wc.word_count(files.scan_lines(_lines(spark, root)))
+    counts = wc.word_count(files.scan_lines(_lines(spark, root)), strip_cr=False)
     out = new_scratch(spark, "batch_word_count")
     counts.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -50,7 +50,7 @@ GROUP BY word
 
 def batch_word_count_rendered(spark: SparkSession, root: str) -> DataFrame:
     """Write the word counts as text lines ``(word,count)`` and read them back."""
-    counts = wc.word_count(files.scan_lines(_lines(spark, root)))
+    counts = wc.word_count(files.scan_lines(_lines(spark, root)), strip_cr=False)
     out = new_scratch(spark, "batch_word_count_text")
     files.write_lines(wc.render_tuple_lines(counts), out)
     return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")

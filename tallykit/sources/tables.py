@@ -37,20 +37,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    Large inputs arrive split into many file partitions and pass through
-    untouched; a small table stored as one row group would otherwise keep a
-    whole stage on a single core. Only the partition count is inspected.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def from_rows(spark: SparkSession, name: str, rows) -> DataFrame:
     """A small in-memory table with the fixed schema of table ``name``."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallykit.plans import text_jobs as tj
+from tallykit.sources.tables import from_rows
 from tests.conftest import assert_same
 
 CASES = [
@@ -60,3 +61,11 @@ def test_batch_deltas_agree_with_and_without_broadcast(spark, sf001):
     small = sorted(map(tuple, incremental.batch_deltas(lines, batches).collect()))
     large = sorted(map(tuple, incremental.batch_deltas(lines, batches, max_broadcast_files=1).collect()))
     assert small == large and small
+
+
+def test_only_one_trailing_cr_is_removed(spark, tmp_path):
+    rows = [(1, "f", 1, "abc\r\r"), (2, "f", 2, "abc\r"), (3, "f", 3, None)]
+    from_rows(spark, "text_lines", rows).write.parquet(str(tmp_path / "text_lines.parquet"))
+    counts = {r["word"]: r["count"] for r in tj.batch_word_count(spark, str(tmp_path)).collect()}
+    assert counts == {"abc\r": 1, "abc": 1}
+    assert {r["word"] for r in tj.top_words(spark, str(tmp_path)).collect()} == set(counts)
