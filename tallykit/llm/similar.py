@@ -6,18 +6,20 @@ most as many cells as the symmetric difference has shingles. Sets as alike as
 asked for differ in at most ``t`` shingles, and so share a cell. ``t`` depends on the size,
 so sets are compared within bands of sizes; a set also joins the band below its own.
 
-Sets that share a cell are verified on their shingles. Groups of near copies
-share many cells: there each text is first compared with the one that shares most, and
-only texts that this leaves in different components are compared with each other.
+Sets that share a cell are compared by bit sketches, which grow with the sets, and
+verified on their shingles. Groups of near copies share many cells: there each text is
+first compared with the one that shares most, and only texts that this leaves in
+different components are compared with each other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallykit.llm.common import written
@@ -29,6 +31,7 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 CHUNK = 1 << 22
 #: Bits of the filter for texts that need verification; it has this size for any input.
 FILTER_BITS = 1 << 23
+#: Least size of a bit sketch.
 SKETCH_BITS = 512
 
 
@@ -94,25 +97,41 @@ def bands(percent: int, most: int) -> list[int]:
     return edges
 
 
+def count_cells(differ: int, least: int) -> int:
+    """Cells for sets of at least ``least`` shingles that differ in at most ``differ``: one more, and room for empty cells."""
+    empty = differ * math.exp(-least / differ)
+    return differ + 1 + math.ceil(empty + 2 * math.sqrt(empty))
+
+
 def cell_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> np.ndarray:
-    """Keys of all cells of a set, in its own band and in the one below."""
+    """Keys of the cells of a set, in its own band and in the one below.
+
+    Many unlike sets have an empty cell in common, so these get keys only in sets with so many of
+    them that a similar set might share nothing else.
+    """
     band = int(np.searchsorted(edges, len(shingles), side="right")) - 1
     keys = []
     for table in (band, band - 1):
         differ = (edges[table + 1] - 1) * (100 - percent) // percent if table >= 0 else 0
         if differ:  # else only equal sets link
-            cells = differ + 1
+            cells = count_cells(differ, edges[table])
             # the sets are sorted and a cell is a range of hashes
             bounds = np.searchsorted(shingles, (np.arange(cells, dtype=np.uint64) * np.uint64((1 << 64) // cells)))
             parity = np.bitwise_xor.reduceat(np.append(shingles, np.uint64(0)), bounds)
-            parity[np.diff(bounds, append=len(shingles)) == 0] = 0
-            keys.append(mix(parity + mix(np.arange(cells, dtype=np.uint64) + np.uint64(table << 32))))
+            filled = np.diff(bounds, append=len(shingles)) > 0
+            parity[~filled] = 0
+            found = mix(parity + mix(np.arange(cells, dtype=np.uint64) + np.uint64(table << 32)))
+            keys.append(found[filled] if filled.sum() > differ else found)
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """A bit sketch in which each shingle flips one bit, so two sketches differ in at most as many bits as the sets in shingles."""
-    flips = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """A bit sketch in which each shingle flips one bit, so two sketches differ in at most as many bits as the sets in shingles.
+
+    Its size is a power of two and at least that of the set. Half a sketch XORed with the other half is the sketch of half the size.
+    """
+    size = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
 
@@ -174,8 +193,14 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
 def may_link(percent: int) -> Column:
     """Whether sizes ``na, nb`` and bit sketches ``bits_a, bits_b`` of two sets leave room for enough similarity."""
-    n, m = F.col("na"), F.col("nb")
-    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    n, m, a, b = (F.col(c) for c in ("na", "nb", "bits_a", "bits_b"))
+
+    def halved(bits: Column, other: Column) -> Column:  # similar sets have sketches of the same size or of twice the size
+        half = F.size(other)
+        folded = F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > half, folded).otherwise(bits)
+
+    differ = F.aggregate(F.zip_with(halved(a, b), halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
@@ -189,14 +214,15 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = written(sketch(docs, words, percent), "sketches")
+    sketches = sketch(docs, words, percent)
+    known = written(sketches.select("id", "n_shingles", "signature"), "signatures")
     # equal sets are one from here on
-    single = written(sketches.where("signature is not null").groupBy("signature").agg(
-        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"),
-        F.any_value("bits").alias("bits")), "distinct-sets")
-    cells = single.select("id", "n", F.explode("keys").alias("key"))
-    crowded = cells.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = written(cells.join(crowded, "key"), "shared-cells")
+    distinct = sketches.where("signature is not null").groupBy("signature").agg(
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"), F.any_value("bits").alias("bits"))
+    single = written(distinct, "distinct-sets")
+    # near copies share many keys, so a large group of them is spread over as many tasks
+    members = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    shared = written(single.select("id", F.explode("keys").alias("key")).withColumn("members", members).where("members > 1"), "shared-cells")
 
     drawn = shared.groupBy("id").agg(F.sum("members").alias("drawn"))
     centre = shared.join(drawn, "id").groupBy("key").agg(F.max(F.struct("drawn", -F.col("id"))).alias("c"))
@@ -218,5 +244,5 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
         found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     merged = single.join(found, "id", "left").select("signature", F.coalesce("component", "id").alias("component"))
-    return (sketches.select("id", "n_shingles", "signature").join(merged, "signature", "left")
+    return (known.join(merged, "signature", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")))

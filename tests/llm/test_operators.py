@@ -127,6 +127,23 @@ def test_links_equal_all_pairs(spark, odd_docs):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_cell_and_pass_the_bit_sketches(spark, percent):
+    rng = np.random.default_rng(11)
+    edges, rows = similar.bands(percent, 1 << 40), []
+    for size in [*range(5, 60), 511, 512, 513, 1100, 3000] * 4:
+        hashes = np.unique(rng.integers(0, 1 << 64, 2 * size, dtype=np.uint64))
+        differ = size * (100 - percent) // 100  # of a union of this size
+        cut = int(rng.integers(0, differ + 1))
+        union = rng.permutation(hashes)[:size]
+        a, b = np.sort(union[cut:]), np.sort(union[: size - (differ - cut)])
+        if len(a) != len(b) or (a != b).any():
+            assert np.isin(similar.cell_keys(a, percent, edges), similar.cell_keys(b, percent, edges)).any()
+        rows.append((len(a), len(b), *(similar.parity_bits(x).view(np.int64).tolist() for x in (a, b))))
+    pairs = spark.createDataFrame(rows, "na int, nb int, bits_a array<bigint>, bits_b array<bigint>")
+    assert pairs.where(similar.may_link(percent)).count() == len(rows)
+
+
 def test_nearest_equals_all_pairs_when_all_lists_are_probed(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
