@@ -10,7 +10,13 @@ folders overwritten by batch id for jobs that post-process each batch.
 arrived, in micro-batches, then stop); restarting with the same checkpoint
 continues where the last run stopped. With ``finish=True`` the job then
 signals the end of input and runs once more, so the last open windows are
-emitted as well.
+emitted as well; later runs still count the rows of later windows. With
+``dedup`` those must be later than the end of the last window, not equal to it.
+
+A row that arrives behind the watermark is lost to its window. ``watermark`` is
+the delay that a job allows for, such as the time by which files of several
+receivers overlap. A run that lost rows raises ``LateRowsError`` unless
+``allow_late`` is set.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallykit.operators import windows as win
 from tallykit.operators.wordcount import render_record_lines, render_tuple_lines
 from tallykit.sources.merge import upsert
-from tallykit.streaming.source import close_input, init_control, line_stream
+from tallykit.streaming.source import LINE_SCHEMA, close_input, init_control, last_window_end, line_stream
 
 
 @dataclass(frozen=True)
@@ -37,22 +43,35 @@ class StreamPaths:
     control: str | None = None
 
 
-def run(start: Callable[[], StreamingQuery]) -> None:
+class LateRowsError(RuntimeError):
+    """Rows arrived behind the watermark and are missing from the output."""
+
+
+def run(start: Callable[[], StreamingQuery], allow_late: bool = True) -> None:
     """Start a query (built with an ``availableNow`` trigger) and wait for it."""
     query = start()
-    query.awaitTermination()
+    dropped, ended = {}, False
+    while not ended:  # a query remembers its latest micro-batches only
+        ended = query.awaitTermination(5)
+        for progress in query.recentProgress:
+            dropped[progress.batchId] = sum(s.numRowsDroppedByWatermark for s in progress.stateOperators)
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    if sum(dropped.values()) and not allow_late:
+        raise LateRowsError(f"{sum(dropped.values())} rows came behind the watermark; allow a longer delay")
 
 
-def _drive(spark: SparkSession, paths: StreamPaths, start: Callable[[], StreamingQuery],
-           finish: bool) -> None:
-    run(start)
+def _drive(spark: SparkSession, paths: StreamPaths, start: Callable[[], StreamingQuery], finish: bool, *,
+           size: str, slide: str | None = None, watermark: str = "0 seconds", ts_col: str = "recv_ts",
+           allow_late: bool = False) -> None:
+    run(start, allow_late)
     if finish:
         if paths.control is None:
             raise ValueError("finishing a stream needs a control folder")
-        close_input(spark, paths.control)
-        run(start)
+        end = last_window_end(spark.read.schema(LINE_SCHEMA).parquet(paths.source), ts_col, size, slide)
+        if end is not None:
+            close_input(spark, paths.control, end, watermark)
+            run(start, allow_late)
 
 
 def _lines(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None) -> DataFrame:
@@ -89,7 +108,7 @@ def window_word_count(spark: SparkSession, paths: StreamPaths, *, trim: bool = F
                       port: int | None = None, per_port: bool = False, dedup: bool = False,
                       size: str = "5 seconds", slide: str | None = None,
                       watermark: str = "0 seconds", render: str | None = None,
-                      max_files_per_trigger: int | None = 1, finish: bool = True) -> None:
+                      max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = False) -> None:
     """Windowed word count of a line stream, appended once per closed window.
 
     ``trim`` strips blanks and control characters from kept tokens; ``port``
@@ -110,21 +129,21 @@ def window_word_count(spark: SparkSession, paths: StreamPaths, *, trim: bool = F
         renderer = {"tuple": render_tuple_lines, "record": render_record_lines}[render]
         text = renderer(counts, keep=("window_start",))
         start = _append_files(text, paths, fmt="text", partition_by=("window_start",))
-    _drive(spark, paths, start, finish)
+    _drive(spark, paths, start, finish, size=size, slide=slide, watermark=watermark, allow_late=allow_late)
 
 
-def window_line_counts(spark: SparkSession, paths: StreamPaths, *, size: str = "1 minute",
-                       max_files_per_trigger: int | None = 1, finish: bool = True) -> None:
+def window_line_counts(spark: SparkSession, paths: StreamPaths, *, size: str = "1 minute", watermark: str = "0 seconds",
+                       max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = False) -> None:
     """Lines and tokens per port and window, appended once per closed window."""
-    counts = win.window_line_counts(_lines(spark, paths, max_files_per_trigger), size=size)
-    _drive(spark, paths, _append_files(counts, paths), finish)
+    counts = win.window_line_counts(_lines(spark, paths, max_files_per_trigger), size=size, watermark=watermark)
+    _drive(spark, paths, _append_files(counts, paths), finish, size=size, watermark=watermark, allow_late=allow_late)
 
 
-def approx_distinct_per_window(spark: SparkSession, paths: StreamPaths, *, rsd: float = 0.01,
-                               max_files_per_trigger: int | None = 1, finish: bool = True) -> None:
+def approx_distinct_per_window(spark: SparkSession, paths: StreamPaths, *, rsd: float = 0.01, watermark: str = "0 seconds",
+                               max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = False) -> None:
     """Estimated distinct words per 5-second window, appended once per closed window."""
-    est = win.approx_distinct_words_per_window(_lines(spark, paths, max_files_per_trigger), rsd=rsd)
-    _drive(spark, paths, _append_files(est, paths), finish)
+    est = win.approx_distinct_words_per_window(_lines(spark, paths, max_files_per_trigger), rsd=rsd, watermark=watermark)
+    _drive(spark, paths, _append_files(est, paths), finish, size="5 seconds", watermark=watermark, allow_late=allow_late)
 
 
 def _for_each_batch(df: DataFrame, paths: StreamPaths, mode: str,
@@ -135,21 +154,22 @@ def _for_each_batch(df: DataFrame, paths: StreamPaths, mode: str,
     return start
 
 
-def trending_words(spark: SparkSession, paths: StreamPaths, *, k: int = 3,
-                   max_files_per_trigger: int | None = 1, finish: bool = True) -> None:
+def trending_words(spark: SparkSession, paths: StreamPaths, *, k: int = 3, watermark: str = "0 seconds",
+                   max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = False) -> None:
     """The ``k`` most frequent words of every closed window.
 
     Append mode hands each closed window to exactly one micro-batch, complete,
     so ranking inside the batch is exact. Each batch's rows go to a folder
     named by batch id and overwritten on replay.
     """
-    counts = win.windowed_word_count(_lines(spark, paths, max_files_per_trigger))
+    counts = win.windowed_word_count(_lines(spark, paths, max_files_per_trigger), watermark=watermark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         top = win.top_words_per_window(batch, k)
         top.write.mode("overwrite").parquet(f"{paths.sink}/batch={batch_id}")
 
-    _drive(spark, paths, _for_each_batch(counts, paths, "append", handle), finish)
+    _drive(spark, paths, _for_each_batch(counts, paths, "append", handle), finish, size="5 seconds", watermark=watermark,
+           allow_late=allow_late)
 
 
 def _hour_bucket(col: str) -> F.Column:
@@ -181,7 +201,7 @@ def event_time_upsert(spark: SparkSession, paths: StreamPaths, *, size: str = "5
         upsert(batch.withColumn("window_hour", _hour_bucket("window_start")), paths.sink,
                ["window_start", "word"], "window_hour")
 
-    _drive(spark, paths, _for_each_batch(counts, paths, "update", handle), finish)
+    _drive(spark, paths, _for_each_batch(counts, paths, "update", handle), finish, size=size)
 
 
 def word_totals(spark: SparkSession, paths: StreamPaths, *, buckets: int = 64,
@@ -202,20 +222,22 @@ def word_totals(spark: SparkSession, paths: StreamPaths, *, buckets: int = 64,
 
 def ingest_lines(spark: SparkSession, paths: StreamPaths, *, dedup: bool = False,
                  columns: tuple[str, ...] = ("seq", "port", "recv_ts", "line"),
-                 watermark: str = "0 seconds", max_files_per_trigger: int | None = 1) -> None:
+                 watermark: str = "0 seconds", max_files_per_trigger: int | None = 1,
+                 finish: bool = False, allow_late: bool = False) -> None:
     """Append received lines to a Parquet table, each delivered row once.
 
     With ``dedup`` a message is kept once however often it was delivered:
     copies are folded by a grouped aggregate (partial in every task, so a
     much-repeated message cannot swamp one task), and each message is
-    appended once the watermark passes its arrival time; the end of input
-    releases the last ones.
+    appended once the watermark passes its arrival time; ``finish`` releases
+    the last ones.
     """
     if dedup:
         lines = _lines(spark, paths, max_files_per_trigger)
         lines = win.prepare_lines(lines, watermark_col="recv_ts", watermark=watermark, dedup_key="seq",
                                   fold_copies=True)
-        _drive(spark, paths, _append_files(lines.select(*columns), paths), finish=True)
+        _drive(spark, paths, _append_files(lines.select(*columns), paths), finish, size="1 second", watermark=watermark,
+               allow_late=allow_late)
     else:
         lines = line_stream(spark, paths.source, max_files_per_trigger=max_files_per_trigger)
         run(_append_files(lines.drop("end_of_input").select(*columns), paths))
@@ -258,15 +280,18 @@ def latest_batch(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def event_time_windows(spark: SparkSession, paths: StreamPaths, *, size: str = "5 seconds",
-                       lateness: str = "10 seconds", max_files_per_trigger: int | None = 1,
-                       finish: bool = True) -> None:
+                       lateness: str = "10 seconds", clock_lead: str = "20 seconds",
+                       max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = True) -> None:
     """Word counts in windows of the sender's clock that close after ``lateness``.
 
     Each message counts once; a line whose sender time is already behind the
-    watermark (the largest sender time seen minus ``lateness``) is dropped,
-    and every window is appended once, when the watermark passes its end.
+    watermark is dropped, and every window is appended once, when the watermark
+    passes its end. The watermark is the largest sender time seen, less ``lateness``
+    and less ``clock_lead``, by which a sender's clock may run ahead of the others.
     """
+    delay = f"{lateness} {clock_lead}"
     lines = _lines(spark, paths, max_files_per_trigger)
-    counts = win.windowed_word_count(lines, ts_col="sent_ts", size=size, watermark=lateness,
+    counts = win.windowed_word_count(lines, ts_col="sent_ts", size=size, watermark=delay,
                                      dedup_key="seq", fold_copies=True, drop_null_ts=True)
-    _drive(spark, paths, _append_files(counts, paths), finish)
+    _drive(spark, paths, _append_files(counts, paths), finish, size=size, watermark=delay, ts_col="sent_ts",
+           allow_late=allow_late)

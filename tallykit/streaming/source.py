@@ -8,13 +8,15 @@ Windows close when the watermark passes their end, and the watermark only
 moves with data. When a bounded input is finished (a replay, a backfill, a
 closed connection) the remaining windows must still be emitted, as a
 timer-driven window would. ``close_input`` drops a single marker row into a
-control folder that is unioned with the data: its timestamps lie beyond every
-window, so the next micro-batch moves the watermark past all open windows,
-and every job filters the marker out before counting anything.
+control folder that is unioned with the data: its timestamps move the watermark
+to the end of the last open window and no further, so rows of later windows still
+count when the job runs again. Every job filters the marker out before counting anything.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,6 @@ END_FLAG = "end_of_input"
 
 LINE_SCHEMA = "seq BIGINT, port INT, sent_ts TIMESTAMP, recv_ts TIMESTAMP, line STRING"
 
-# Timestamp carried by the end-of-input marker: later than any real event.
-END_OF_TIME = "9999-12-31 00:00:00"
-
 
 def _schema(schema: str | T.StructType) -> T.StructType:
     return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
@@ -72,17 +71,20 @@ def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
         F.col("value").alias("line"), F.lit(False).alias(END_FLAG))
 
 
-def close_input(spark: SparkSession, control_path: str,
+def last_window_end(lines: DataFrame, ts_col: str, size: str, slide: str | None = None) -> datetime | None:
+    """End of the latest window that holds a row of ``lines`` (a batch); None without timestamps."""
+    last = lines.agg(F.max(ts_col).alias("last"))
+    window = F.window("last", size, slide) if slide else F.window("last", size)
+    return last.select(window.alias("w")).agg(F.max("w.end")).first()[0]
+
+
+def close_input(spark: SparkSession, control_path: str, end: datetime, watermark: str = "0 seconds",
                 schema: str | T.StructType = LINE_SCHEMA) -> None:
-    """Signal the end of input: one marker row whose timestamps lie beyond every window."""
-    struct = _schema(schema)
-    values = {}
-    for f in struct.fields:
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            values[f.name] = F.lit(END_OF_TIME).cast(f.dataType)
-        else:
-            values[f.name] = F.lit(None).cast(f.dataType)
-    marker = spark.range(1).select(*[values[f.name].alias(f.name) for f in struct.fields])
+    """Signal the end of input: one marker row that moves a watermark with delay ``watermark`` to ``end``."""
+    at = F.lit(end) + F.lit(watermark).cast("interval")
+    times = (T.TimestampType, T.TimestampNTZType)
+    marker = spark.range(1).select(*[(at if isinstance(f.dataType, times) else F.lit(None)).cast(f.dataType).alias(f.name)
+                                     for f in _schema(schema).fields])
     marker.coalesce(1).write.mode("append").parquet(control_path)
 
 

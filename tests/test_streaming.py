@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 import time
+from contextlib import nullcontext
+
+import pytest
 
 from tallykit.streaming import jobs
 from tallykit.streaming.source import LINE_SCHEMA
@@ -91,6 +94,38 @@ def test_dedup_counts_each_message_once(spark):
     assert _result(spark, paths.sink) == [(0, "x", 1), (0, "y", 1)]
 
 
+@pytest.mark.parametrize("dedup", [False, True])
+def test_finished_job_counts_the_rows_of_later_runs(spark, dedup):
+    base, paths = _paths()
+    for i, rows in enumerate(FILES[:2]):
+        # with dedup, a time equal to the watermark is past
+        _write(spark, f"{base}/source", i, [(s + 0.0005 * dedup, line) for s, line in rows])
+        jobs.window_word_count(spark, paths, dedup=dedup, finish=True)
+    assert _result(spark, paths.sink) == EXPECTED
+
+
+def test_files_that_overlap_in_time_need_a_delay(spark):
+    files = [[(0.0, "a"), (12.0, "a")], [(1.0, "a"), (13.0, "b")]]
+    for delay, error in (("0 seconds", jobs.LateRowsError), ("15 seconds", None)):
+        base, paths = _paths()
+        for i, rows in enumerate([*files, [(2.0, "c")]]):
+            _write(spark, f"{base}/source", i, rows)
+        with pytest.raises(error) if error else nullcontext():
+            jobs.window_word_count(spark, paths, watermark=delay, finish=True)
+    assert _result(spark, paths.sink) == [(0, "a", 2), (0, "c", 1), (10, "a", 1), (10, "b", 1)]
+
+
+def test_sender_clock_ahead_loses_no_line(spark):
+    base, paths = _paths()
+    for i in range(4):  # made-up lines: in each file one clock runs 20 seconds ahead
+        at = [EPOCH + dt.timedelta(seconds=5 * i + s) for s in (1, 21)]
+        spark.createDataFrame([(2 * i + k, 9999, t, at[0], "a") for k, t in enumerate(at)], LINE_SCHEMA).coalesce(1).write.parquet(
+            f"{base}/source/chunk{i:04d}")
+        time.sleep(0.05)
+    jobs.event_time_windows(spark, paths, lateness="1 second", finish=True, allow_late=False)
+    assert sum(count for _, _, count in _result(spark, paths.sink)) == 8
+
+
 def test_port_argument_falls_back_to_default():
     assert jobs.port_argument("9001") == 9001
     assert jobs.port_argument(" 8888 ") == 8888
