@@ -201,7 +201,10 @@ def may_link(percent: int) -> Column:
         return F.when(F.size(bits) > half, folded).otherwise(bits)
 
     differ = F.aggregate(F.zip_with(halved(a, b), halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ * (100 + percent) <= (n + m) * (100 - percent))
+    # the first words alone rule out most pairs, and much faster
+    start = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    few = lambda bits: bits * (100 + percent) <= (n + m) * (100 - percent)
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((F.size(a) != F.size(b)) | few(start)) & few(differ)
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
