@@ -74,12 +74,39 @@ def fit_index(vectors: DataFrame, lists: int, sample: int, seed: int, vector: st
     return index
 
 
+def steps(dims: int) -> list[int]:
+    """How many components of a distance are known at each test."""
+    return [*range(min(dims, 32), dims, 16), dims]
+
+
+def limits_of(index: Index, asked: np.ndarray, enough: int, strictness: float) -> np.ndarray:
+    """For each query the least limit at which more than ``enough`` sampled vectors pass all tests of ``scan``.
+
+    Equal vectors pass or fail as one, so the distances alone could give a limit at which a large group of them is abandoned.
+    """
+    limits = np.full(len(asked), np.inf)
+    if len(index.sample) > enough:
+        dims = asked.shape[1]
+        edges = steps(dims)
+        for start in range(0, len(asked), 512):
+            part, partial = asked[start : start + 512], 0.0
+            needed = distances(part, index.sample)
+            for begin, end in zip([0, *edges], edges[:-1], strict=False):
+                partial = partial + distances(part[:, begin:end], index.sample[:, begin:end])
+                needed = np.maximum(needed, partial * (dims / end / (1 + strictness / math.sqrt(end)) ** 2))
+            limits[start : start + 512] = np.partition(needed, enough, axis=1)[:, enough]
+    return limits
+
+
 def scan(index: Index, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, limits: np.ndarray,
          k: int, strictness: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The ``k`` best candidates of each query in one list: query ids, vector ids, inner products."""
     stored, asked = index.stored(vectors), index.asked(queries)
     dims = stored.shape[1]
-    edges = [*range(min(dims, 32), dims, 16), dims]
+    # vectors equal to the query are at a distance of nothing but rounding, which differs from one to the next
+    limits = limits + 4 * dims * np.finfo(np.float32).eps * index.norm**2
+    at_once = max(1, (1 << 22) // dims)
+    edges = steps(dims)
     out = []
     for start in range(0, len(queries), 128):
         part = slice(start, start + 128)
@@ -92,7 +119,9 @@ def scan(index: Index, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
             allowance = (1 + strictness / math.sqrt(end)) ** 2 if end < dims else 1 + 1e-5
             keep = partial * (dims / end) <= limit[q] * allowance
             q, c, partial = q[keep], c[keep], partial[keep]
-        score = np.einsum("ij,ij->i", queries[start + q], vectors[c])
+        # in slices, as a large group of equal vectors leaves all pairs
+        score = np.concatenate([np.einsum("ij,ij->i", queries[start + q[i : i + at_once]], vectors[c[i : i + at_once]])
+                                for i in range(0, max(1, len(q)), at_once)])
         keep = ids[c] != query_ids[start + q]
         q, c, score = q[keep], c[keep], score[keep]
         order = np.lexsort((ids[c], -score, q))
@@ -150,10 +179,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probe: float = 0.
             before = np.cumsum(held[order], axis=1) - held[order]
             # at least the share to probe, and on until enough candidates are met
             chosen = (np.arange(order.shape[1]) < math.ceil(probe * order.shape[1])) | (before <= k)
-            near = np.sort(distances(asked, sent.value.sample), axis=1)
-            limit = near[:, enough] if near.shape[1] > enough else np.full(len(near), np.inf)
+            limit = limits_of(sent.value, asked, enough, strictness)
             lists = pa.array([order[i][chosen[i]].astype(np.int32) for i in range(len(order))], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(limit.astype(np.float64)), lists], ["id", "v", "limit", "lists"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(limit), lists], ["id", "v", "limit", "lists"])
 
     queries = placed.where("asks").select("id", "v").mapInArrow(ask, f"id bigint, v {element}, limit double, lists array<int>")
     queries = queries.select("id", "v", "limit", F.explode("lists").alias("list"))

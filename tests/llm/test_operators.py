@@ -157,6 +157,21 @@ def test_nearest_equals_all_pairs_when_all_lists_are_probed(spark):
         assert [got[q, k + 1] for k in range(5)] == np.argsort(-score)[:5].tolist()
 
 
+def test_nearest_finds_k_in_and_around_a_large_group_of_equal_vectors(spark):
+    rng = np.random.default_rng(13)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[::20] = vectors[0] + 0.3 * vectors[::20]
+    vectors[::3] = vectors[0]
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = {}
+    for r in nearest(table, F.col("vec_id") % 20 == 0, k=20).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert {q: len(ids) for q, ids in found.items()} == dict.fromkeys(range(0, 6000, 20), 20)
+    for q in range(0, 6000, 60):  # equal vectors tie, so the smallest ids win
+        assert found[q] == [i for i in range(0, 66, 3) if i != q][:20]
+
+
 def test_language_spans():
     model = fit(["the cat and the dog " * 9, "der hund und die katze " * 9, "собака и кошка " * 9], ["en", "de", "ru"])
     lang, _, spans = label_texts(["the dog and the cat and the dog. собака и кошка"], model, 3.0)[0]
