@@ -74,7 +74,7 @@ def hash_chunk(chunk: list[bytes], words: int) -> Iterator[np.ndarray]:
     hashes = mix((total[last] - total[first]) * powers(INVERSE, len(raw))[first])
     ends = np.searchsorted(first, np.cumsum([len(c) + 1 for c in chunk]))
     runs = np.zeros(len(hashes), dtype=np.uint64)
-    for k in range(words):
+    for k in range(min(words, len(hashes))):
         runs[: len(hashes) - k] += hashes[k:] * powers(INVERSE, words + 1)[k + 1]
     runs = mix(runs)
     begin = 0

@@ -127,6 +127,12 @@ def test_links_equal_all_pairs(spark, odd_docs):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+@pytest.mark.parametrize("text", ["two words", "now three words"])
+def test_a_single_text_can_be_shorter_than_a_shingle(spark, text):
+    docs = spark.createDataFrame([(7, text)], "doc_id bigint, text string")
+    assert [tuple(r) for r in similar.link_similar(docs, words=5, percent=80).collect()] == [(7, 1, 7)]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_cell_and_pass_the_bit_sketches(spark, percent):
     rng = np.random.default_rng(11)
