@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns documents
-again; the last returns the places of their pieces in the packed sequences.
+again; the last returns the packed sequences.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallykit.llm import jobs
 from tallykit.llm.common import documents, written
 from tallykit.llm.mixing import count_words, mix_sources, take_words
-from tallykit.llm.packing import cut_documents, pack
+from tallykit.llm.packing import cut_documents, join_pieces, pack
 from tallykit.llm.pii import find_pii, mask_pii
 from tallykit.llm.similar import link_similar
 from tallykit.llm.tokens import encode_documents
@@ -45,9 +45,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, capacity: int = 2048) -> DataFrame:
-    """The place of every piece of a document in sequences of at most ``capacity`` tokens."""
-    tokens = encode_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return pack(cut_documents(tokens, capacity).drop("ids"), capacity)
+    """Sequences of at most ``capacity`` token ids, and which pieces of which documents each holds.
+
+    A document can be there more than once, so ``copy`` tells rows with the same id apart.
+    """
+    rows = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("document"), "text")
+    tokens = encode_documents(rows, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=0, key="document")
+    placed = pack(cut_documents(tokens, capacity, key="document"), capacity)
+    return join_pieces(placed.select("document.*", "piece", "start", "length", "ids", "sequence_id", "offset"))
 
 
 STAGES = [

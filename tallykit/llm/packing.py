@@ -134,3 +134,16 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", seed: int = 1
         *(F.col("row").getField(c).alias(c) for c in kept),
         (F.col("slot.sequence") + F.floor(F.col("rank") / F.col("slot.each"))).cast("long").alias("sequence_id"),
         (F.col("slot.offset") + F.col("rank") % F.col("slot.each") * F.col("length")).cast("long").alias("offset"))
+
+
+def join_pieces(placed: DataFrame, ids: str = "ids") -> DataFrame:
+    """The packed sequences: ``sequence_id``, its token ids, and ``pieces``, which lists what it holds by ``offset``.
+
+    Takes the result of ``pack`` with the token ids of each piece in ``ids``; all its other columns are fields of ``pieces``.
+    """
+    about = without(placed, "sequence_id", "offset", ids)
+    held = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", F.struct(*about).alias("of"), F.col(ids).alias("ids"))),
+                                                          lambda a, b: (a["offset"] - b["offset"]).cast("int")).alias("held"))
+    joined = F.aggregate("held", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
+    pieces = F.transform("held", lambda piece: F.struct(piece["offset"].alias("offset"), *(piece["of"][c].alias(c) for c in about)))
+    return held.select("sequence_id", joined.alias(ids), pieces.alias("pieces"))
