@@ -23,3 +23,11 @@ def test_packed_sequences_hold_the_ids_of_every_copy(spark):
             found.setdefault((p["doc_id"], p["copy"]), {})[p["start"]] = ids[p["offset"] : p["offset"] + p["length"]]
     whole = [(doc_id, sum((ids for _, ids in sorted(pieces.items())), [])) for (doc_id, _), pieces in found.items()]
     assert sorted(whole, key=repr) == sorted(((i, [*tokenizer.encode(t or "").ids, 0]) for i, t in texts), key=repr)
+
+
+def test_one_of_each_group_of_near_copies_stays_whatever_its_id(spark):
+    common = " ".join(f"word{i}" for i in range(60))
+    rows = [(5, common), (5, common), (4, common + " end"), (None, common), (None, "a text of its own without id"), (None, "another text that has no id"), (7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=repr) == sorted(rows[2:3] + rows[4:], key=repr)
