@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallykit.llm.common import small_table
+
 #: First code point of blocks of letters, and their script; a block ends where the next begins.
 SCRIPTS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -149,11 +151,21 @@ def label_texts(texts: list[str | None], model: Model, penalty: float) -> list[t
     return found
 
 
-def fit_languages(labelled: DataFrame, sample: int = 8_000, text: str = "text", lang: str = "lang") -> Model:
-    """Fit on about ``sample`` of the texts that have a language, chosen by a hash of the text."""
-    known = labelled.select(text, lang).dropna()
-    share = min(1.0, sample / max(1, known.count()))
-    rows = known.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000).toPandas()
+def fit_languages(labelled: DataFrame, sample: int = 8_000, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
+    """Fit on about ``sample`` of the texts that have a language.
+
+    Half of them are shared equally among the languages, so that rare ones are known too, and half by
+    their numbers of texts. Texts are chosen by a hash of key and text.
+    """
+    known = labelled.select(key, text, lang).dropna(subset=[text, lang])
+    counts = {r[lang]: r["count"] for r in known.groupBy(lang).count().collect()}
+    if not counts:
+        return fit([], [])
+    # one row for each language
+    shares = small_table(labelled.sparkSession, [{"_lang": name, "_share": sample / 2 / sum(counts.values()) + sample / 2 / len(counts) / n}
+                                                 for name, n in counts.items()], "_lang string, _share double")
+    chosen = F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) < F.col("_share") * 1_000_000
+    rows = known.join(F.broadcast(shares), F.col(lang) == F.col("_lang")).where(chosen).select(text, lang).toPandas()
     return fit(rows[text].tolist(), rows[lang].tolist())
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallykit.llm import mixing, packing, pii, sharding, similar, simhash, token_files
-from tallykit.llm.language import fit, label_texts
+from tallykit.llm.language import fit, fit_languages, label_texts
 from tallykit.llm.neighbours import nearest
 from tallykit.llm.toxicity import fit_chain, features
 
@@ -185,6 +185,13 @@ def test_language_spans():
     assert [f[0] for f in label_texts([None, "", "12 !"], model, 3.0)] == ["und"] * 3
 
 
+def test_rare_languages_are_learned_beside_many_copies_of_a_text(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(4000)] + [(None, "der hund", None), (4001, "собака и кошка", "ru"), (None, "кошка", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_languages(docs, sample=40)
+    assert model.languages == ["en", "ru"] and label_texts(["кошка"], model, 3.0)[0][0] == "ru"
+
+
 def test_chain_finds_marked_texts():
     texts = [f"plain text {i} about things" + " zzbad" * (i % 4 == 0) for i in range(400)]
     chain = fit_chain(texts, np.array([[i % 2, i % 4 == 0] for i in range(400)], dtype=int))
