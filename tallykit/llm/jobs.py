@@ -113,10 +113,13 @@ def tokenizer_file(name: str) -> str:
 
 
 def pack_documents(spark: SparkSession, sf_dir: str, capacity: int = 2048) -> DataFrame:
-    """Pack the token ids of all documents, each closed by id 0, into sequences of at most 2048."""
+    """Pack the token ids of all documents, each closed by id 0, into sequences of at most 2048.
+
+    Returns every piece with its place and the checksum of the ids that arrive there.
+    """
     tokens = encode_documents(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    pieces = cut_documents(tokens, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, capacity).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    placed = pack(cut_documents(tokens, capacity), capacity)
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def store_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
