@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallykit.llm.bytepairs import decode_ids, encode_texts
 from tallykit.llm.common import documents, scratch, written
 from tallykit.llm.language import detect_languages, fit_languages
+from tallykit.llm.merkle import folded, leaf_digest, proof_digest, prove_rows
 from tallykit.llm.mixing import count_words, mix_sources
 from tallykit.llm.neighbours import nearest
 from tallykit.llm.packing import cut_documents, pack
+from tallykit.llm.phrases import find_phrases
 from tallykit.llm.pii import find_pii
 from tallykit.llm.sharding import shuffle_into_shards
 from tallykit.llm.similar import link_similar
@@ -166,3 +170,34 @@ def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id."""
     vectors = spark.read.parquet(f"{sf_dir.rstrip('/')}/embeddings.parquet")
     return nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, by language, and a trial of it.
+
+    Where 3 divides the checksum of the id, the text arrives in lower case. ``folded_root`` is what the proof of the
+    original gives for what arrives; ``verified`` says whether that is the root.
+    """
+    docs = documents(spark, sf_dir)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    leaf = lambda text: leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    rows = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), leaf(F.coalesce(changed, "text")).alias("arrived"))
+    proven = prove_rows(rows, group="lang", order="doc_id")
+    return (proven.withColumn("folded_root", folded(F.col("arrived"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def mine_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best 2,000 set phrases of each language."""
+    found = find_phrases(documents(spark, sf_dir), F.coalesce("lang", F.lit("und")))
+    return found.select(F.col("group").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def round_trip_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document by byte pairs, decode the ids, and return digests of both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(documents(spark, sf_dir), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
