@@ -8,26 +8,127 @@ counted, and only the occurrences of frequent ones go on to the next length.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallykit.llm.common import written
+from tallykit.llm.similar import BASE, CHUNK, INVERSE, mix, powers
+
+#: Blanks stand between words. Phrases don't reach across breaks.
+BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
+#: Most bits of a filter; see ``seen_in``.
+FILTER_BITS = 1 << 27
+
+
+@dataclass
+class Words:
+    """The words of some texts in order: in lower case, with a hash of each and the number of its text."""
+
+    words: pa.StringArray
+    hashes: np.ndarray
+    text: np.ndarray
+    #: Whether the next word belongs to the same piece of text.
+    joined: np.ndarray
+
+
+def split_texts(texts: list[str | None]) -> Words:
+    """Words of all texts; A-Z are lower-cased, a null text has none."""
+    parts = [(t or "").encode("utf-8", "replace").lower() for t in texts]
+    raw = np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)
+    kind = np.zeros(256, dtype=np.uint8)
+    kind[list(BLANKS)], kind[list(BREAKS)] = 1, 2
+    kinds = kind[raw]
+    edges = np.flatnonzero(np.diff(kinds == 0, prepend=False))
+    first, last = edges[::2], edges[1::2]
+    breaks = np.cumsum(kinds == 2, dtype=np.int32)
+    joined = np.append(breaks[first[1:]] == breaks[last[:-1] - 1], False) if len(first) else np.zeros(0, dtype=bool)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((raw + np.uint64(1)) * powers(BASE, len(raw)))))
+    hashes = mix((total[last] - total[first]) * powers(INVERSE, len(raw))[first])
+    offsets = np.concatenate((np.zeros(1, np.int32), np.cumsum(last - first, dtype=np.int32)))
+    words = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(raw[kinds == 0]))
+    return Words(words, hashes, np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), first, side="right"), joined)
+
+
+def batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """The words of the last column, for some rows at a time."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy()) // CHUNK
+        for rows in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size)) + 1):
+            if len(rows):
+                part = batch.slice(rows[0], len(rows))
+                yield part, split_texts(part.columns[-1].to_pylist())
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``count`` of each ``word`` in each ``group`` of texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in batches_of_words(batches):
+            table = pa.table({"group": part.column(0).dictionary_encode().indices.take(pa.array(found.text)), "word": found.words})
+            counted = table.group_by(["group", "word"], use_threads=False).aggregate([([], "count_all")])
+            names = part.column(0).dictionary_encode().dictionary
+            yield from pa.table({"group": names.take(counted["group"].combine_chunks()), "word": counted["word"], "n": counted["count_all"]}).to_batches()
+
+    partial = docs.mapInArrow(run, "group string, word string, n bigint")
+    return partial.groupBy("group", "word").agg(F.sum("n").alias("count"))
+
+
+def pair_hashes(part: pa.RecordBatch, found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the words that have a next one, and a hash of both and their group."""
+    at = np.flatnonzero(found.joined)
+    group = part.column(1).to_numpy().view(np.uint64)[found.text[at]]
+    return at, mix(found.hashes[at] * BASE + found.hashes[at + 1] + group).view(np.int64)
+
+
+def likely_pairs(docs: DataFrame, least: int) -> DataFrame:
+    """Hashes (``key``) of all pairs of neighbouring words that occur ``least`` times, and of few others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in batches_of_words(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(pair_hashes(part, found)[1])], ["key"])
+
+    return docs.mapInArrow(run, "key bigint").groupBy("key").count().where(F.col("count") >= least)
+
+
+def word_pairs(docs: DataFrame, likely: DataFrame) -> DataFrame:
+    """Neighbouring words ``first, second`` and their place ``at``, for the ``likely`` pairs.
+
+    Pairs that share a word have consecutive places.
+    """
+    seen = seen_in(likely)
 
-#: Characters that end a piece of text, as a line feed does; phrases don't reach across them.
-BREAKS = ".,;:!?\v\f\r"
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = TaskContext.get().partitionId() << 36
+        for part, found in batches_of_words(batches):
+            at, keys = pair_hashes(part, found)
+            at = at[seen(keys)]
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(found.text[at])), found.words.take(pa.array(at)),
+                                              found.words.take(pa.array(at + 1)), pa.array(at + start)], ["group", "first", "second", "at"])
+            start += len(found.words)
 
+    return docs.mapInArrow(run, "group string, first string, second string, at bigint")
 
-def tokens(text: Column) -> Column:
-    """Words of a text in order, A-Z lower-cased, and a line feed for each end of a piece; none for null."""
-    plain = F.translate(text, string.ascii_uppercase + BREAKS, string.ascii_lowercase + "\n" * len(BREAKS))
-    return F.regexp_extract_all(plain, F.lit(r"[^ \t\n]+|\n"), F.lit(0))
 
+def seen_in(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of hashes that those in column ``key`` pass, and few others.
 
-def is_word(token: Column) -> Column:
-    return token != "\n"
+    They are bits of a table that goes to all tasks. It has 16 bits for each key up to a fixed size; beyond it
+    more hashes pass. So it only spares work, and what passes is still counted exactly.
+    """
+    size = min(FILTER_BITS, max(1 << 10, 1 << (16 * keys.count()).bit_length()))
+    place = F.pmod("key", F.lit(size))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    filled = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    table = np.zeros(size // 64, dtype=np.int64)
+    table[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+    sent = keys.sparkSession.sparkContext.broadcast(table)
+    return lambda hashes: (sent.value[(hashes & (size - 1)) >> 6] >> (hashes & 63) & 1).astype(bool)
 
 
 def frequent(counted: DataFrame, least: int, name: str) -> DataFrame:
@@ -35,18 +136,6 @@ def frequent(counted: DataFrame, least: int, name: str) -> DataFrame:
     return written(counted.where(F.col("count") >= least).withColumn("id", F.monotonically_increasing_id()), name)
 
 
-def word_pairs(docs: DataFrame, group: Column, text: str) -> DataFrame:
-    """Neighbouring words ``first, second`` and their place ``at``.
-
-    Pairs that share a word have consecutive places. The last word of a piece
-    has no second one, which leaves a gap between the pieces.
-    """
-    found = docs.select(group.alias("group"), tokens(F.col(text)).alias("t"))
-    rows = found.select("group", F.inline(F.arrays_zip(F.col("t").alias("first"), F.slice("t", F.lit(2), F.size("t")).alias("second"))))
-    placed = rows.withColumn("at", F.monotonically_increasing_id())
-    return placed.where(F.col("second").isNotNull() & is_word(F.col("first")) & is_word(F.col("second")))
-
-
 def longer(places: DataFrame, phrases: DataFrame, least: int, length: int) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases that are one word longer than ``phrases``, and their places.
 
@@ -62,7 +151,7 @@ def longer(places: DataFrame, phrases: DataFrame, least: int, length: int) -> tu
     found = frequent(named.select("group", "head", "tail", "count", F.array_append("_words", F.col("_last")).alias("words"),
                                   F.array_append("starts", F.col("count")).alias("starts"),
                                   F.array_append("ends", F.col("count")).alias("ends")), least, f"phrases-{length}")
-    return found, joined.join(found.select("head", "tail", "id"), ["head", "tail"]).select("at", "id")
+    return found, joined.join(found.select("head", "tail", "id").hint("shuffle_hash"), ["head", "tail"]).select("at", "id")
 
 
 def scored(phrases: DataFrame, scale: int) -> DataFrame:
@@ -88,20 +177,19 @@ def find_phrases(docs: DataFrame, group: Column, text: str = "text", most_words:
     null and empty texts hold no words, repeated rows count each time, and an empty table gives an empty result.
     """
     group = F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit(""))
-    words = docs.select(group.alias("group"), F.explode(tokens(F.col(text))).alias("word")).groupBy("group", "word").count()
-    words = written(words.where(is_word(F.col("word"))), "words")
+    docs = docs.select(group.alias("group"), F.xxhash64(group).alias("_hash"), F.col(text).cast("string").alias("text"))
+    words = written(count_words(docs), "words")
     totals = words.groupBy("group").agg(F.sum("count").alias("n"))
     common = written(words.where(F.col("count") >= least), "common-words")
+    # most pairs are rare: counting hashes finds those that can be frequent at less cost than counting words
+    pairs, pair = written(word_pairs(docs, written(likely_pairs(docs, least), "likely-pairs")), "places-of-pairs"), ["group", "first", "second"]
 
-    pairs = word_pairs(docs, group, text)
     of = lambda side: common.select("group", F.col("word").alias(side), F.col("count").alias(f"_{side}"))
-    counts = (pairs.join(of("first").drop("_first"), ["group", "first"], "left_semi")
-              .join(of("second").drop("_second"), ["group", "second"], "left_semi")
-              .groupBy("group", "first", "second").count().where(F.col("count") >= least))
+    counts = pairs.groupBy(pair).count().where(F.col("count") >= least)
     named = counts.join(of("first"), ["group", "first"]).join(of("second"), ["group", "second"])
-    found = frequent(named.select("group", "first", "second", "count", F.array("first", "second").alias("words"),
-                                  F.array("_first", "count").alias("starts"), F.array("_second", "count").alias("ends")), least, "phrases-2")
-    places = pairs.join(found.select("group", "first", "second", "id"), ["group", "first", "second"]).select("at", "id")
+    found = frequent(named.select(*pair, "count", F.array("first", "second").alias("words"), F.array("_first", "count").alias("starts"),
+                                  F.array("_second", "count").alias("ends")), least, "phrases-2")
+    places = pairs.join(found.select(*pair, "id").hint("shuffle_hash"), pair).select("at", "id")
 
     kept = []
     for length in range(3, most_words + 2):
