@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a text that are split at once, and ids that are decoded at once.
 LEAF = 1 << 14
+#: Bytes that are merged at once.
+SHORT = 8
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -35,12 +37,14 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 class BytePairs(dict):
     """Ids of the runs of a text as little-endian 32-bit integers, filled on demand; the first ``most`` are kept."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, most: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, most: int = 400_000):
         super().__init__()
         self.ranks, self.most = ranks, most
-        self.token_of = {rank: token for token, rank in ranks.items()}
+        self.coded = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        token_of = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([token_of.get(i) for i in range(max(token_of) + 1)], pa.binary())
         self.split = regex.compile(pattern).findall
-        self.window = lru_cache(1 << 16)(self.merged)
+        self.window = lru_cache(1 << 17)(self.merged)
 
     def merged(self, raw: bytes) -> tuple[bytes, ...]:
         """Tokens of a few bytes: the pair of lowest rank is merged, the first one of equals, until none is left."""
@@ -78,16 +82,16 @@ class BytePairs(dict):
         return self.window(a + b) == (a, b)
 
     def tree(self, raw: bytes) -> list[bytes]:
-        """Tokens of ``raw``, from those of its halves down to single bytes."""
-        if len(raw) < 2:
-            return [raw] if raw else []
+        """Tokens of ``raw``, from those of its halves."""
+        if len(raw) <= SHORT:
+            return [*self.window(raw)]
         half = 1 << (len(raw) - 1).bit_length() - 1
         return self.join(self.tree(raw[:half]), self.tree(raw[half:]))
 
     def __missing__(self, run: str) -> bytes:
         raw = run.encode("utf-8", "replace")
         tokens = [raw] if raw in self.ranks else self.tree(raw)
-        ids = np.array([self.ranks[t] for t in tokens], "<u4").tobytes()
+        ids = b"".join(map(self.coded.__getitem__, tokens))
         if len(self) < self.most and len(run) < 50:
             self[run] = ids
         return ids
@@ -98,10 +102,13 @@ class BytePairs(dict):
             return self.encode(text[: border.start()]) + self.encode(text[border.start() :])
         return b"".join(map(self.__getitem__, self.split(text)))
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: pa.Array) -> bytes:
+        """The bytes that ids stand for: those of each half, one after the other."""
         if len(ids) > LEAF:
             return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
-        return b"".join(map(self.token_of.__getitem__, ids))
+        # the tokens lie next to each other in memory
+        joined = self.tokens.take(ids).buffers()[2]
+        return joined.to_pybytes() if joined else b""
 
 
 BORDER = regex.compile(r"(?<=[A-Za-z]) ")
@@ -153,7 +160,7 @@ def decode_ids(tokens: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = pa.array([decode(i.values.to_numpy(zero_copy_only=False).tolist() if i.is_valid else []) for i in part.column(0)], pa.binary())
+                found = pa.array([decode(i.values) if i.is_valid else b"" for i in part.column(0)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], found], [*kept, "decoded"])
 
     schema = tokens.select(*kept, F.lit(b"").alias("decoded")).schema

@@ -68,35 +68,36 @@ def batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Rec
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``count`` of each ``word`` in each ``group`` of texts."""
+    """``count`` of each ``word`` in each ``group`` of texts, and its hash (``key``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found in batches_of_words(batches):
-            table = pa.table({"group": part.column(0).dictionary_encode().indices.take(pa.array(found.text)), "word": found.words})
-            counted = table.group_by(["group", "word"], use_threads=False).aggregate([([], "count_all")])
+            table = pa.table({"group": part.column(0).dictionary_encode().indices.take(pa.array(found.text)), "word": found.words, "key": found.hashes.view(np.int64)})
+            counted = table.group_by(["group", "word", "key"], use_threads=False).aggregate([([], "count_all")])
             names = part.column(0).dictionary_encode().dictionary
-            yield from pa.table({"group": names.take(counted["group"].combine_chunks()), "word": counted["word"], "n": counted["count_all"]}).to_batches()
+            yield from pa.table({"group": names.take(counted["group"].combine_chunks()), "word": counted["word"], "key": counted["key"], "n": counted["count_all"]}).to_batches()
 
-    partial = docs.mapInArrow(run, "group string, word string, n bigint")
-    return partial.groupBy("group", "word").agg(F.sum("n").alias("count"))
+    partial = docs.mapInArrow(run, "group string, word string, key bigint, n bigint")
+    return partial.groupBy("group", "word", "key").agg(F.sum("n").alias("count"))
 
 
-def pair_hashes(part: pa.RecordBatch, found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words that have a next one, and a hash of both and their group."""
-    at = np.flatnonzero(found.joined)
+def pair_hashes(part: pa.RecordBatch, found: Words, common: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the ``common`` words that such a word follows, and a hash of both and their group."""
+    usual = common(found.hashes.view(np.int64))
+    at = np.flatnonzero(found.joined & usual & np.append(usual[1:], False)[: len(usual)])
     group = part.column(1).to_numpy().view(np.uint64)[found.text[at]]
     return at, mix(found.hashes[at] * BASE + found.hashes[at + 1] + group).view(np.int64)
 
 
-def likely_pairs(docs: DataFrame, least: int) -> DataFrame:
-    """Hashes (``key``) of all pairs of neighbouring words that occur ``least`` times, and of few others."""
+def likely_pairs(docs: DataFrame, common: Callable[[np.ndarray], np.ndarray], least: int) -> DataFrame:
+    """Hashes (``key``) of all pairs of neighbouring ``common`` words that occur ``least`` times, and of few others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found in batches_of_words(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(pair_hashes(part, found)[1])], ["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(pair_hashes(part, found, common)[1])], ["key"])
 
     return docs.mapInArrow(run, "key bigint").groupBy("key").count().where(F.col("count") >= least)
 
 
-def word_pairs(docs: DataFrame, likely: DataFrame) -> DataFrame:
+def word_pairs(docs: DataFrame, common: Callable[[np.ndarray], np.ndarray], likely: DataFrame) -> DataFrame:
     """Neighbouring words ``first, second`` and their place ``at``, for the ``likely`` pairs.
 
     Pairs that share a word have consecutive places.
@@ -106,7 +107,7 @@ def word_pairs(docs: DataFrame, likely: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = TaskContext.get().partitionId() << 36
         for part, found in batches_of_words(batches):
-            at, keys = pair_hashes(part, found)
+            at, keys = pair_hashes(part, found, common)
             at = at[seen(keys)]
             yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(found.text[at])), found.words.take(pa.array(at)),
                                               found.words.take(pa.array(at + 1)), pa.array(at + start)], ["group", "first", "second", "at"])
@@ -182,7 +183,9 @@ def find_phrases(docs: DataFrame, group: Column, text: str = "text", most_words:
     totals = words.groupBy("group").agg(F.sum("count").alias("n"))
     common = written(words.where(F.col("count") >= least), "common-words")
     # most pairs are rare: counting hashes finds those that can be frequent at less cost than counting words
-    pairs, pair = written(word_pairs(docs, written(likely_pairs(docs, least), "likely-pairs")), "places-of-pairs"), ["group", "first", "second"]
+    usual = seen_in(common)
+    likely = written(likely_pairs(docs, usual, least), "likely-pairs")
+    pairs, pair = written(word_pairs(docs, usual, likely), "places-of-pairs"), ["group", "first", "second"]
 
     of = lambda side: common.select("group", F.col("word").alias(side), F.col("count").alias(f"_{side}"))
     counts = pairs.groupBy(pair).count().where(F.col("count") >= least)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from array import array
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,14 +36,14 @@ def pairs():
 def test_ids_are_those_of_the_library(library, pairs, text):
     ids = array("I", pairs.encode(text)).tolist()
     assert ids == library.encode_ordinary(text)
-    assert pairs.decode(ids) == text.encode()
+    assert pairs.decode(pa.array(ids, pa.int32())) == text.encode()
 
 
 def test_long_texts_and_long_runs(library, pairs):
     for text in ["a" * 50_001, "ab" * 20_000 + "c", "é" * 30_001, "Some words, and 12 more.\n" * 5_000]:
         ids = array("I", pairs.encode(text)).tolist()
         assert ids == library.encode_ordinary(text)
-        assert pairs.decode(ids) == text.encode()
+        assert pairs.decode(pa.array(ids, pa.int32())) == text.encode()
 
 
 def test_every_document_goes_there_and_back(spark, odd, library):
