@@ -137,14 +137,25 @@ def frequent(counted: DataFrame, least: int, name: str) -> DataFrame:
     return written(counted.where(F.col("count") >= least).withColumn("id", F.monotonically_increasing_id()), name)
 
 
+def neighbours(places: DataFrame) -> DataFrame:
+    """Merge places with themselves: ``at`` with its ``head`` and the ``tail`` at the next place, where there is one.
+
+    Places are dealt in blocks; the first of a block also belongs to the one before.
+    """
+    block = F.shiftright("at", 12)
+    dealt = places.withColumn("block", block).unionAll(places.where(F.col("at") % (1 << 12) == 0).withColumn("block", block - 1))
+    order = Window.partitionBy("block").orderBy("at")
+    merged = dealt.select("at", F.col("id").alias("head"), F.lead("at").over(order).alias("next"), F.lead("id").over(order).alias("tail"))
+    return merged.where(F.col("next") == F.col("at") + 1).drop("next")
+
+
 def longer(places: DataFrame, phrases: DataFrame, least: int, length: int) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases that are one word longer than ``phrases``, and their places.
 
     ``places`` holds ``at`` and ``id`` of every occurrence. A longer phrase is known by the two
     shorter ones that it joins, ``head`` and ``tail``.
     """
-    after = places.select((F.col("at") - 1).alias("at"), F.col("id").alias("tail"))
-    joined = written(places.withColumnRenamed("id", "head").join(after, "at"), f"places-{length}")
+    joined = written(neighbours(places), f"places-{length}")
     counts = joined.groupBy("head", "tail").count().where(F.col("count") >= least)
     of = lambda side, *columns: phrases.select(F.col("id").alias(side), *columns)
     named = (counts.join(of("head", "group", F.col("words").alias("_words"), "starts"), "head")
