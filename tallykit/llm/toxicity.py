@@ -9,16 +9,17 @@ they will in use; probabilities of texts seen in training would be too sure.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tallykit.llm.common import written
+
 #: Words of letters, and runs of signs.
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 FOLDS = 3
@@ -30,18 +31,33 @@ def features(text: str | None) -> set[str]:
     return found | {w[:5] + "-" for w in found if len(w) > 5}
 
 
-def telling(sets: list[set[str]], labels: np.ndarray, least_z: float = 3.0, most: int = 20_000) -> dict[str, int]:
-    """Features whose share of texts differs clearly between the two labels, numbered."""
-    yes, no = Counter(), Counter()
-    for s, y in zip(sets, labels, strict=True):
-        (yes if y else no).update(s)
+@dataclass
+class Sample:
+    """The features of labelled texts: feature ``column[i]`` occurs in text ``row[i]``."""
+
+    names: list[str]
+    row: np.ndarray
+    column: np.ndarray
+
+    def of(self, texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and columns among some ``texts`` and ``features``, numbered by their order there."""
+        row, column = np.full(max(self.row.max(initial=0), texts.max(initial=0)) + 1, -1), np.full(len(self.names), -1)
+        row[texts], column[features] = np.arange(len(texts)), np.arange(len(features))
+        both = (row[self.row] >= 0) & (column[self.column] >= 0)
+        return row[self.row[both]], column[self.column[both]]
+
+
+def telling(sample: Sample, texts: np.ndarray, labels: np.ndarray, least_z: float = 3.0, most: int = 20_000) -> np.ndarray:
+    """Features whose share of ``texts`` differs clearly between the two labels."""
+    row, column = sample.of(texts, np.arange(len(sample.names)))
+    yes, no = (np.bincount(column, part[row], len(sample.names)) for part in (labels, 1 - labels))
     n_yes, n_no = labels.sum(), len(labels) - labels.sum()
-    names = [w for w in {*yes, *no} if yes[w] + no[w] > 2]
-    a, b = (np.array([c[w] for w in names], dtype=float) + 0.5 for c in (yes, no))
+    names = np.flatnonzero(yes + no > 2)
+    a, b = yes[names] + 0.5, no[names] + 0.5
     odds = np.log(a / (n_yes + 1 - a)) - np.log(b / (n_no + 1 - b))
     z = np.abs(odds) / np.sqrt(1 / a + 1 / b)
     best = np.argsort(-z, kind="stable")[:most]
-    return {names[i]: k for k, i in enumerate(best[z[best] >= least_z].tolist())}
+    return names[best[z[best] >= least_z]]
 
 
 @dataclass
@@ -57,36 +73,42 @@ class Link:
         return float(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
 
-def fit_link(sets: list[set[str]], before: np.ndarray, labels: np.ndarray, penalty: float = 0.03, steps: int = 300) -> Link:
-    """Logistic regression by gradient steps of adaptive size, with an L2 penalty."""
-    number = telling(sets, labels)
-    rows = [[number[w] for w in s & number.keys()] for s in sets]
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.array([i for r in rows for i in r], dtype=np.int64)
-    k, n = len(number), len(rows)
+def fit_link(sample: Sample, texts: np.ndarray, before: np.ndarray, labels: np.ndarray, penalty: float = 0.03, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regression by gradient steps of adaptive size, with an L2 penalty.
+
+    Returns the features used, and the weights of these, of ``before`` and of the bias.
+    """
+    chosen = telling(sample, texts, labels)
+    row, column = sample.of(texts, chosen)
+    k, n = len(chosen), len(texts)
     w, m, v = np.zeros(k + before.shape[1] + 1), 0.0, 0.0
     for step in range(1, steps + 1):
-        at = np.bincount(row, w[column], n) + before @ w[k:-1] + w[-1]
-        error = 1 / (1 + np.exp(-np.clip(at, -30, 30))) - labels
+        error = chances(row, column, before, w) - labels
         slope = np.concatenate((np.bincount(column, error[row], k), before.T @ error, [error.sum()]))
         slope[:-1] += penalty * w[:-1]
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return Link(dict(zip(number, w[:k].tolist(), strict=True)), w[k:-1], float(w[-1]))
+    return chosen, w
+
+
+def chances(row: np.ndarray, column: np.ndarray, before: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Probability of each text with the features ``column`` in its ``row``."""
+    at = np.bincount(row, w[column], len(before)) + before @ w[len(w) - 1 - before.shape[1] : -1] + w[-1]
+    return 1 / (1 + np.exp(-np.clip(at, -30, 30)))
 
 
-def fit_chain(texts: list[str | None], labels: np.ndarray) -> list[Link]:
+def fit_chain(sample: Sample, labels: np.ndarray) -> list[Link]:
     """One link for each column of ``labels``, in that order."""
-    sets, before, chain = [features(t) for t in texts], np.zeros((len(texts), 0)), []
-    fold = np.arange(len(texts)) % FOLDS
+    texts = np.arange(len(labels))
+    before, chain = np.zeros((len(texts), 0)), []
     for y in labels.T.astype(float):
-        chain.append(fit_link(sets, before, y))
+        chosen, w = fit_link(sample, texts, before, y)
+        chain.append(Link({sample.names[i]: x for i, x in zip(chosen.tolist(), w.tolist())}, w[len(chosen) : -1], float(w[-1])))
         unseen = np.zeros(len(texts))
-        for f in range(FOLDS):
-            known = np.flatnonzero(fold != f)
-            link = fit_link([sets[i] for i in known], before[known], y[known])
-            for i in np.flatnonzero(fold == f):
-                unseen[i] = link.probability(sets[i], before[i])
+        for fold in range(FOLDS):
+            known, rest = texts[texts % FOLDS != fold], texts[texts % FOLDS == fold]
+            chosen, w = fit_link(sample, known, before[known], y[known])
+            unseen[rest] = chances(*sample.of(rest, chosen), before[rest], w)
         before = np.column_stack((before, unseen))
     return chain
 
@@ -95,22 +117,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], samp
     """Fit a chain on labelled texts; ``labels`` has a 0/1 column for each category.
 
     At most about ``sample`` texts are used, half of them with the last category where there are as
-    many, chosen by a hash of the key. Rows with a null label are left out.
+    many, chosen by a hash of the key. Rows with a null label and labels without a text are left out; of repeated keys
+    the features of all their rows count as one text. The texts stay in the tasks: the driver gets the features that
+    three of them share, with the numbers of these texts.
     """
-    known = labels.select(key, *(F.col(c).cast("int") for c in categories)).dropna()
+    known = labels.select(key, *(F.col(c).cast("int") for c in categories)).dropna().dropDuplicates([key])
     last = categories[-1]
     counts = {r[last]: r["count"] for r in known.groupBy(last).count().collect()}
     share = F.when(F.col(last) == 1, sample / 2 / max(1, counts.get(1, 0))).otherwise(sample / 2 / max(1, counts.get(0, 0)))
-    chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
-    # about ``sample`` ids, so the texts stay where they are
-    rows = docs.select(key, text).join(F.broadcast(chosen), key).orderBy(key).select(text, *categories).toPandas()
-    return fit_chain(rows[text].tolist(), rows[categories].to_numpy().reshape(len(rows), len(categories)))
+    chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000).join(docs.select(key), key, "left_semi")
+    # about ``sample`` ids, so one task can number them and the texts stay where they are
+    chosen = written(chosen.withColumn("n", F.row_number().over(Window.orderBy(key)) - 1), "labelled")
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found = list(features(batch.column(1)[i].as_py()))
+                yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[i].as_py()] * len(found), pa.int32()), pa.array(found, pa.string())], ["n", "name"])
+
+    found = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen.select(key, "n")), key).select("n", "text").mapInArrow(extract, "n int, name string")
+    shared = found.groupBy("name").agg(F.collect_set("n").alias("n")).where(F.size("n") > 2).orderBy("name").toPandas()
+    sizes = shared["n"].map(len).to_numpy(np.int64)
+    at = np.concatenate([np.zeros(0, np.int64), *shared["n"]]).astype(np.int64)
+    rows = chosen.orderBy("n").select(*categories).toPandas()
+    return fit_chain(Sample(shared["name"].tolist(), at, np.repeat(np.arange(len(sizes)), sizes)), rows.to_numpy().reshape(len(rows), len(categories)))
 
 
 def predict_toxicity(docs: DataFrame, chain: list[Link], categories: list[str], keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row, and ``p_<category>``, the probability of each category for its whole text.
 
-    A null text is an empty one. Kept columns that are named like a result are replaced.
+    A null text is an empty one, repeated rows are rated alike, and an empty table stays empty. Kept columns
+    that are named like a result are replaced.
     """
     results = [f"p_{c}" for c in categories]
     keep = [c for c in keep if c not in results]
@@ -119,13 +156,15 @@ def predict_toxicity(docs: DataFrame, chain: list[Link], categories: list[str],
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for t in batch.column(0).to_pylist():
-                words, row = features(t), []
+            for t in batch.column(0):
+                words, row = features(t.as_py()), []
                 for link in sent.value:
                     row.append(link.probability(words, row))
                 found.append(row)
             columns = np.array(found, dtype=float).reshape(len(found), len(results)).T
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *map(pa.array, columns)], [*keep, *results])
+            yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, columns)], ["row", *results])
 
-    schema = StructType([*(docs.schema[c] for c in keep), *(StructField(r, DoubleType()) for r in results)])
-    return docs.select(F.col(text).alias("_text"), *keep).mapInArrow(predict, schema)
+    # the caller's columns travel in one, so their names can't clash with those used here
+    rows = docs.select(F.col(text).alias("text"), F.struct(*keep).alias("row"))
+    schema = StructType([rows.schema["row"], *(StructField(r, DoubleType()) for r in results)])
+    return rows.mapInArrow(predict, schema).select(*(F.col("row").getField(c).alias(c) for c in keep), *results)

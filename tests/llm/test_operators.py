@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallykit.llm import mixing, packing, pii, sharding, similar, simhash, token_files
 from tallykit.llm.language import fit, fit_languages, label_texts
 from tallykit.llm.neighbours import nearest
-from tallykit.llm.toxicity import fit_chain, features
+from tallykit.llm.toxicity import features, fit_toxicity
 
 BASE = " ".join(f"word{i}" for i in range(120))
 ODD = [None, "", "  \t ", "one", BASE, BASE, BASE.replace("word7 ", "other "), BASE + " end", "long " * 20_000]
@@ -192,8 +192,10 @@ def test_rare_languages_are_learned_beside_many_copies_of_a_text(spark):
     assert model.languages == ["en", "ru"] and label_texts(["кошка"], model, 3.0)[0][0] == "ru"
 
 
-def test_chain_finds_marked_texts():
+def test_chain_finds_marked_texts(spark):
     texts = [f"plain text {i} about things" + " zzbad" * (i % 4 == 0) for i in range(400)]
-    chain = fit_chain(texts, np.array([[i % 2, i % 4 == 0] for i in range(400)], dtype=int))
+    docs = spark.createDataFrame([*enumerate(texts), (None, "zzbad"), (1000, None)], "doc_id int, text string")
+    labels = spark.createDataFrame([*((i, i % 2, int(i % 4 == 0)) for i in range(400)), (1000, None, 1), (2000, 1, 1)], "doc_id int, odd int, fourth int")
+    chain = fit_toxicity(docs, labels, ["odd", "fourth"], sample=10_000)
     before = [chain[0].probability(features("new text zzbad"), [])]
     assert chain[1].probability(features("new text zzbad"), before) > 0.5 > chain[1].probability(features("new text"), before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -31,3 +32,12 @@ def test_one_of_each_group_of_near_copies_stays_whatever_its_id(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert sorted(kept, key=repr) == sorted(rows[2:3] + rows[4:], key=repr)
+
+
+def test_stages_keep_columns_named_like_their_own(spark, sf0001):
+    own = {"_text": "a", "_row": "b", "row": "c", "found": "d", "size": "e", "taken": "f", "target": "g", "number": "h"}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({name: F.lit(value) for name, value in own.items()})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf0001)
+        assert kept.schema.simpleString() == docs.schema.simpleString(), name
+        assert kept.select(*own).distinct().collect() == [tuple(own.values())], name
