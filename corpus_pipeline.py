@@ -6,7 +6,7 @@ again; the last returns the packed sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.llm import jobs
@@ -19,10 +19,17 @@ from tallykit.llm.tokens import encode_documents
 from tallykit.llm.toxicity import fit_toxicity, predict_toxicity
 
 
+def changed(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of documents kept in ``row``, with another text and its length."""
+    new = {"text": text, "n_chars": F.length(text)}
+    return [new.get(f.name, F.col("row").getField(f.name)).cast(f.dataType).alias(f.name) for f in docs.schema]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     chain = fit_toxicity(docs, jobs.labels(spark, sf_dir), jobs.CATEGORIES)
-    return predict_toxicity(docs, chain, jobs.CATEGORIES, keep=docs.columns).where(F.col("p_toxic") < jobs.TOXIC).select(docs.columns)
+    rated = predict_toxicity(docs.select("text", F.struct("*").alias("row")), chain, jobs.CATEGORIES, keep=["row"])
+    return rated.where(F.col("p_toxic") < jobs.TOXIC).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,24 +37,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Ids can be missing or repeated, so rows are told apart by a number that is written with them.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = link_similar(rows, words=5, percent=80, key="_row").select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    rows = written(docs.select("doc_id", "text", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = link_similar(rows, words=5, percent=80, key="number").select("number", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    first = groups.join(rows.select("number", "doc_id"), "number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    masked = docs.withColumn("found", find_pii(F.col("text"))).withColumn("text", mask_pii(F.col("text"), F.col("found")))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), find_pii(F.col("text")).alias("found"))
+    return found.select("row", mask_pii(F.col("row.text"), F.col("found")).alias("text")).select(changed(docs, F.col("text")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources at their target weights: a document that is taken more than once appears as often."""
-    sized = docs.withColumn("size", count_words(F.col("text")))
-    mixed = take_words(mix_sources(sized, jobs.source_weights(docs)))
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    sized = docs.select("source", "text", F.struct("*").alias("row"), count_words(F.col("text")).alias("size"))
+    return take_words(mix_sources(sized, jobs.source_weights(docs))).select(changed(docs, F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, capacity: int = 2048) -> DataFrame:
