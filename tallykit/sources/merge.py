@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tallykit.plans.workspace import ensure_rdd_checkpoint_dir
 
 
-def read_or_none(spark, path: str) -> DataFrame | None:
+def read_or_none(spark, path: str, **options: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except Exception as exc:
         text = str(exc)
         if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text:
