@@ -37,8 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Ids can be missing or repeated, so rows are told apart by a number that is written with them.
     """
-    rows = written(docs.select("doc_id", "text", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
-    groups = link_similar(rows, words=5, percent=80, key="number").select("number", "component_id")
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    rows = rows.select("number", "row", "row.doc_id", "row.text")
+    groups = link_similar(rows.select("number", "text"), words=5, percent=80, key="number").select("number", "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
     first = groups.join(rows.select("number", "doc_id"), "number").groupBy("component_id").agg(F.min(order).alias("first"))
     return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
@@ -52,8 +53,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources at their target weights: a document that is taken more than once appears as often."""
-    sized = docs.select("source", "text", F.struct("*").alias("row"), count_words(F.col("text")).alias("size"))
-    return take_words(mix_sources(sized, jobs.source_weights(docs))).select(changed(docs, F.col("text")))
+    sized = docs.select("source", F.struct("*").alias("row"), count_words(F.col("text")).alias("size"))
+    mixed = mix_sources(sized, jobs.source_weights(docs)).select("row", "row.text", "size", "taken")
+    return take_words(mixed).select(changed(docs, F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, capacity: int = 2048) -> DataFrame:
