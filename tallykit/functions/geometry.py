@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 # infinite distances never win.
 MAX_FINITE = sys.float_info.max
 
-# Above this many centroids the unrolled expression grows past what code
-# generation handles well; assignment then switches to a vectorised batch
-# operator (see ``tallykit.operators.kmeans``).
-MAX_INLINE_CENTROIDS = 256
+# Above this many centroids the unrolled expression is slower than comparing
+# Arrow batches of points with all centroids at once, so assignment switches to
+# that operator (see ``tallykit.operators.kmeans``).
+MAX_INLINE_CENTROIDS = 16
 
 Centroid = tuple[int, float, float]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallykit.operators import checks
 from tallykit.operators import kmeans as km
+from tallykit.operators.kmeans_many import fit_many, fit_without_seeds
 from tallykit.plans.workspace import new_scratch
 from tallykit.sources import files
 from tallykit.sources.tables import read_table
@@ -135,6 +136,25 @@ def seed_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.seed_check(seeds_df, sizes)
 
 
+def kmeans_multi_seed(spark: SparkSession, root: str, rounds: int = ROUNDS) -> DataFrame:
+    """Fit every set of ``seed_sets`` in shared passes over the points, and say how well each describes them."""
+    seeds: dict[int, list] = {}
+    for set_id, *seed in read_table(spark, root, "seed_sets").limit(km.MAX_CENTROIDS).collect():
+        seeds.setdefault(set_id, []).append(tuple(seed))
+    rows = []
+    for set_id, (_, sums) in fit_many(_points(spark, root), seeds, rounds).items():
+        held = [r for r in sums if r["id"] != -1]
+        rows.append((set_id, len(held), int(sum(r["n"] for r in held)), sum(r["sse"] for r in held) if held else None))
+    return spark.createDataFrame(rows, "set_id BIGINT, n_clusters BIGINT, n_points BIGINT, sse DOUBLE")
+
+
+def kmeans_without_seeds(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Centroids of ``k`` clusters found without starting centroids; points too far out for squared distances take no part."""
+    usable = (F.abs("x") <= 1e150) & (F.abs("y") <= 1e150)
+    found = fit_without_seeds(_points(spark, root).where(usable), k)
+    return spark.createDataFrame(found, "id INT, x DOUBLE, y DOUBLE, n_points BIGINT")
+
+
 # --- SQL statements of the same results ------------------------------------
 
 _DIST = "sqrt((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y))"

@@ -19,6 +19,10 @@ SCHEMAS = {
     "plane_points": "point_id BIGINT, x DOUBLE, y DOUBLE",
     # initial centroids
     "start_centroids": "id INT, x DOUBLE, y DOUBLE",
+    # several sets of initial centroids
+    "seed_sets": "set_id BIGINT, id BIGINT, x DOUBLE, y DOUBLE",
+    # lines of senders that number their own messages
+    "sender_lines": "sender_id BIGINT, msg_no BIGINT, sent_ts TIMESTAMP, recv_ts TIMESTAMP, line STRING",
     # raw rows of space-delimited coordinate files
     "coord_file_rows": "row_id BIGINT, path STRING, line_no INT, raw STRING",
 }

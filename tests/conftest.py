@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 TABLES = ["text_lines", "corpus_files", "socket_lines", "plane_points", "start_centroids",
-          "coord_file_rows"]
+          "coord_file_rows", "seed_sets", "sender_lines"]
 
 
 def data_root() -> str:
