@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +31,37 @@ def scratch(spark: SparkSession, name: str) -> str:
     return new_scratch(spark, name)
 
 
+#: Lists that are told of every table ``written`` makes.
+_WATCHERS: list[list[str]] = []
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared folder: computed once, safe from lost executors."""
     path = scratch(df.sparkSession, name)
+    for watcher in _WATCHERS:
+        watcher.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """The folders of all tables that are written inside the ``with`` block."""
+    made: list[str] = []
+    _WATCHERS.append(made)
+    try:
+        yield made
+    finally:
+        _WATCHERS.remove(made)
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that this process wrote and nobody reads any more."""
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The document table of a folder."""
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
