@@ -8,6 +8,7 @@ same results in plain SQL; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallykit.operators import kmeans as km
 from tallykit.plans.kmeans_jobs import ROUNDS, _assign_sql, _rounds_sql
@@ -20,14 +21,23 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "coord_file_rows")
 
 
-def points_file_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Valid ``x y`` lines of the point files, parsed to doubles."""
-    return coords.point_rows(_rows(spark, root))
+def _quarantine(spark: SparkSession, rows: DataFrame, folder: str | None) -> None:
+    """Write rejected lines with their reason to a new folder."""
+    coords.rejected_rows(rows).write.mode("errorifexists").parquet(folder or new_scratch(spark, "coord_quarantine"))
 
 
-def centroids_file_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Valid ``id x y`` lines of the seed file, parsed to a 32-bit id and doubles."""
-    return coords.centroid_rows(_rows(spark, root))
+def points_file_scan(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Valid ``x y`` lines of the point files, parsed to doubles; the others go to the ``quarantine`` folder."""
+    rows = _rows(spark, root).where(F.col("path").startswith(coords.POINTS_PREFIX))
+    _quarantine(spark, rows, quarantine)
+    return coords.point_rows(rows)
+
+
+def centroids_file_scan(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Valid ``id x y`` lines of the seed file, parsed to a 32-bit id and doubles; the others go to ``quarantine``."""
+    rows = _rows(spark, root).where(F.col("path") == coords.CENTROIDS_PATH)
+    _quarantine(spark, rows, quarantine)
+    return coords.centroid_rows(rows)
 
 
 def coord_file_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +59,7 @@ def kmeans_from_files(spark: SparkSession, root: str, rounds: int = ROUNDS,
     exists. Returns ``(row_id, id, x, y)`` for every valid point line.
     """
     rows = _rows(spark, root)
-    coords.rejected_rows(rows).write.mode("errorifexists").parquet(
-        quarantine or new_scratch(spark, "coord_quarantine"))
+    _quarantine(spark, rows, quarantine)
     points = coords.point_rows(rows).select("row_id", "x", "y")
     seeds = km.collect_centroids(coords.centroid_rows(rows))
     final = km.fit(points, seeds, rounds)[1]

@@ -32,20 +32,23 @@ def stream_backfill_word_count(spark: SparkSession, root: str, lo: str | None =
     """Recompute 5-second arrival-window word counts for ``[lo, hi)`` as a batch
     and replace those windows in the target table (a fresh one by default).
 
-    The target is partitioned by the window's hour; only the hours the range
-    covers are rewritten. Returns the target table after the backfill.
+    The range is widened to whole windows, so none is left with a part of its counts. The target is
+    partitioned by the window's hour; only the hours the range covers are rewritten. Returns the
+    target table after the backfill.
     """
+    size = 5_000_000
+    micros = lambda at: F.unix_micros(F.lit(at).cast("timestamp"))
+    first = None if lo is None else F.timestamp_micros(F.floor(micros(lo) / size) * size)
+    end = None if hi is None else F.timestamp_micros(F.ceil(micros(hi) / size) * size)
     lines = _stored_lines(spark, root)
-    if lo is not None:
-        lines = lines.where(F.col("recv_ts") >= F.lit(lo).cast("timestamp"))
-    if hi is not None:
-        lines = lines.where(F.col("recv_ts") < F.lit(hi).cast("timestamp"))
+    if first is not None:
+        lines = lines.where(F.col("recv_ts") >= first)
+    if end is not None:
+        lines = lines.where(F.col("recv_ts") < end)
     counts = win.windowed_word_count(lines)
     target = target or new_scratch(spark, "window_counts")
     hour = F.floor(F.unix_micros(F.col("window_start")) / F.lit(3_600_000_000)).cast("int")
-    replace_range(counts.withColumn("window_hour", hour), target, "window_start",
-                  None if lo is None else F.lit(lo).cast("timestamp"),
-                  None if hi is None else F.lit(hi).cast("timestamp"), "window_hour")
+    replace_range(counts.withColumn("window_hour", hour), target, "window_start", first, end, "window_hour")
     return spark.read.parquet(target).select("window_start", "window_end", "word", "count")
 
 

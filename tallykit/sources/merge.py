@@ -56,22 +56,21 @@ def replace_range(batch: DataFrame, target: str, range_col: str, lo, hi, partiti
     """Replace every row of ``target`` with ``lo <= range_col < hi`` by ``batch``.
 
     ``batch`` holds the recomputed rows of that range (with ``partition_col``);
-    rows outside the range in the touched partitions are kept. Partitions are
-    those the batch covers, so the range should align with them or lie inside.
+    rows outside the range are kept. Rewritten are the partitions of the batch and those
+    that hold old rows of the range. One that would be left without any row keeps the old ones.
     """
     spark = batch.sparkSession
     ensure_rdd_checkpoint_dir(spark)
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
     current = read_or_none(spark, target)
     merged = batch
     if current is not None:
         inside = F.lit(True)
         if lo is not None:
-            inside = inside & (F.col(range_col) >= F.lit(lo))
+            inside = inside & (F.col(range_col) >= lo)
         if hi is not None:
-            inside = inside & (F.col(range_col) < F.lit(hi))
+            inside = inside & (F.col(range_col) < hi)
+        parts = batch.select(partition_col).unionByName(current.where(inside).select(partition_col)).distinct()
+        touched = [r[0] for r in parts.collect()]
         kept = current.where(F.col(partition_col).isin(touched) & ~inside)
         merged = kept.unionByName(batch.select(*current.columns))
     merged = merged.checkpoint(eager=True)

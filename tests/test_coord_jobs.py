@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallykit.plans import coord_jobs as cj
+from tallykit.plans.workspace import new_scratch
 from tallykit.sources import coords
 from tests.conftest import assert_same
 
@@ -46,3 +47,13 @@ def test_line_rules(spark):
     for i, (_, _, want) in enumerate(lines):
         status, reason = judged[i]
         assert (status if status != "rejected" else reason) == want, lines[i]
+
+
+def test_scans_keep_rejected_lines_with_their_reason(spark, odd):
+    rejects = {tuple(r) for r in cj.coord_file_rejects(spark, odd).collect()}
+    found = set()
+    for scan in (cj.points_file_scan, cj.centroids_file_scan):
+        folder = new_scratch(spark, "quarantine-test")
+        scan(spark, odd, quarantine=folder)
+        found |= {tuple(r) for r in spark.read.parquet(folder).collect()}
+    assert found and found == {r for r in rejects if r[-1] != "unknown_file"}

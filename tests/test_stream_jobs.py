@@ -10,6 +10,7 @@ import pytest
 from tallykit.plans import kmeans_jobs as kj
 from tallykit.plans import stream_jobs as sj
 from tallykit.plans import text_jobs as tj
+from tallykit.plans.workspace import new_scratch
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -37,6 +38,13 @@ def test_backfill_replaces_only_its_range(spark, sf001):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_backfill_from_inside_a_window_leaves_whole_windows(spark, sf0001):
+    target = new_scratch(spark, "backfill-inside")
+    full = sorted(map(tuple, sj.stream_backfill_word_count(spark, sf0001, target=target).collect()))
+    again = sj.stream_backfill_word_count(spark, sf0001, lo="2026-11-01 10:00:02", hi="2026-11-01 10:30:03.5", target=target)
+    assert sorted(map(tuple, again.collect())) == full
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_approx_distinct_words(spark, request, which):
     root = request.getfixturevalue(which)
