@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -132,9 +133,12 @@ def seen_in(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return lambda hashes: (sent.value[(hashes & (size - 1)) >> 6] >> (hashes & 63) & 1).astype(bool)
 
 
-def frequent(counted: DataFrame, least: int, name: str) -> DataFrame:
-    """Rows with a ``count`` of at least ``least``, written and numbered by ``id``."""
-    return written(counted.where(F.col("count") >= least).withColumn("id", F.monotonically_increasing_id()), name)
+def number_of(rows: DataFrame, columns: list[str]) -> Column:
+    """A hash of ``columns`` that differs for all ``rows``, whose columns are distinct."""
+    for seed in count():
+        number = F.xxhash64(F.lit(seed), *columns)
+        if rows.groupBy(number.alias("number")).count().where(F.col("count") > 1).isEmpty():
+            return number
 
 
 def neighbours(places: DataFrame) -> DataFrame:
@@ -149,21 +153,27 @@ def neighbours(places: DataFrame) -> DataFrame:
     return merged.where(F.col("next") == F.col("at") + 1).drop("next")
 
 
-def longer(places: DataFrame, phrases: DataFrame, least: int, length: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent phrases that are one word longer than ``phrases``, and their places.
+def longer(places: DataFrame, phrases: DataFrame, least: int, length: int, last: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Frequent phrases that are one word longer than ``phrases``, and their places unless these are the ``last``.
 
     ``places`` holds ``at`` and ``id`` of every occurrence. A longer phrase is known by the two
     shorter ones that it joins, ``head`` and ``tail``.
     """
-    joined = written(neighbours(places), f"places-{length}")
+    joined = neighbours(places)
+    if not last:
+        joined = written(joined, f"neighbours-{length}")
     counts = joined.groupBy("head", "tail").count().where(F.col("count") >= least)
     of = lambda side, *columns: phrases.select(F.col("id").alias(side), *columns)
     named = (counts.join(of("head", "group", F.col("words").alias("_words"), "starts"), "head")
              .join(of("tail", F.element_at("words", -1).alias("_last"), "ends"), "tail"))
-    found = frequent(named.select("group", "head", "tail", "count", F.array_append("_words", F.col("_last")).alias("words"),
-                                  F.array_append("starts", F.col("count")).alias("starts"),
-                                  F.array_append("ends", F.col("count")).alias("ends")), least, f"phrases-{length}")
-    return found, joined.join(found.select("head", "tail", "id").hint("shuffle_hash"), ["head", "tail"]).select("at", "id")
+    found = written(named.select("group", "head", "tail", "count", F.monotonically_increasing_id().alias("id"),
+                                 F.array_append("_words", F.col("_last")).alias("words"),
+                                 F.array_append("starts", F.col("count")).alias("starts"),
+                                 F.array_append("ends", F.col("count")).alias("ends")), f"phrases-{length}")
+    if last:
+        return found, None
+    kept = joined.join(found.select("head", "tail", "id").hint("shuffle_hash"), ["head", "tail"]).select("at", "id")
+    return found, written(kept, f"places-{length}")
 
 
 def scored(phrases: DataFrame, scale: int) -> DataFrame:
@@ -199,25 +209,23 @@ def find_phrases(docs: DataFrame, group: Column, text: str = "text", most_words:
     pairs, pair = written(word_pairs(docs, usual, likely), "places-of-pairs"), ["group", "first", "second"]
 
     of = lambda side: common.select("group", F.col("word").alias(side), F.col("count").alias(f"_{side}"))
-    counts = pairs.groupBy(pair).count().where(F.col("count") >= least)
-    named = counts.join(of("first"), ["group", "first"]).join(of("second"), ["group", "second"])
-    found = frequent(named.select(*pair, "count", F.array("first", "second").alias("words"), F.array("_first", "count").alias("starts"),
-                                  F.array("_second", "count").alias("ends")), least, "phrases-2")
-    places = pairs.join(found.select(*pair, "id").hint("shuffle_hash"), pair).select("at", "id")
-
-    kept = []
-    for length in range(3, most_words + 2):
-        column = ["group", "words", "count", "starts", "ends"]
-        if length > most_words:
-            kept.append(found.select(column))
-            break
-        places = written(places.sortWithinPartitions("at"), f"places-of-{length - 1}")
-        more, places = longer(places, found, least, length)
+    counts = written(pairs.groupBy(pair).count(), "pairs")
+    # numbers travel instead of words; places of the few rare pairs go along, as no frequent phrase holds them
+    number = number_of(counts, pair)
+    places = pairs.select("at", number.alias("id"))
+    named = counts.where(F.col("count") >= least).join(of("first"), ["group", "first"]).join(of("second"), ["group", "second"])
+    found = written(named.select("group", "count", number.alias("id"), F.array("first", "second").alias("words"),
+                                 F.array("_first", "count").alias("starts"), F.array("_second", "count").alias("ends")), "phrases-2")
+
+    kept, column = [], ["group", "words", "count", "starts", "ends"]
+    for length in range(3, most_words + 1):
+        more, places = longer(places, found, least, length, last=length == most_words)
         # a phrase inside a much longer one is also inside one that is a word longer, and no rarer
         cover = more.select(F.explode(F.array("head", "tail")).alias("id"), F.col("count").alias("most")).groupBy("id").agg(F.max("most").alias("most"))
         much = F.col("most").cast("decimal(20,0)") * 100 >= F.col("count").cast("decimal(20,0)") * covered
         kept.append(found.join(cover, "id", "left").where(~F.coalesce(much, F.lit(False))).select(column))
         found = more
+    kept.append(found.select(column))
 
     order = Window.partitionBy("group").orderBy(F.desc("cut.score"), F.desc("count"), "phrase")
     ranked = (scored(reduce(DataFrame.unionAll, kept), scale).withColumn("phrase", F.array_join("words", " "))
