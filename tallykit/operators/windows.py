@@ -115,6 +115,46 @@ def word_totals(lines: DataFrame, *, delimiter: str = ",") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_bursts(lines: DataFrame, *, ts_col: str = "recv_ts", seconds: int = 5, history: int = 12, least: int = 5,
+                factor: int = 3, watermark: str | None = "0 seconds") -> DataFrame:
+    """``(window_start, window_end, word, count, previous)`` of words that suddenly become frequent.
+
+    A word bursts in a window if it occurs at least ``least`` times and more than ``factor`` times as often as
+    in the mean of the ``history`` windows before; ``previous`` is their sum. Windows without the word count as 0.
+    Words are counted per window first, and only these counts enter the longer windows that look back.
+    """
+    lines = prepare_lines(lines, watermark_col=ts_col, watermark=watermark)
+    words = lines.select(ts_col, F.explode(comma_tokens("line")).alias("word"))
+    counts = words.groupBy(F.window(ts_col, f"{seconds} seconds").alias("window"), "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(F.window_time("window").alias("at"), "word", "n")
+    spans = counts.withColumn("span", F.window("at", f"{seconds * (history + 1)} seconds", f"{seconds} seconds"))
+    start = F.timestamp_micros(F.unix_micros("span.end") - seconds * 1_000_000)
+    found = spans.groupBy("span", "word").agg(F.sum(F.when(F.col("at") >= start, F.col("n")).otherwise(0)).alias("count"),
+                                              F.sum("n").alias("total"))
+    found = found.select(start.alias("window_start"), F.col("span.end").alias("window_end"), "word", "count",
+                         (F.col("total") - F.col("count")).alias("previous"))
+    return found.where((F.col("count") >= least) & (F.col("count") * history > F.col("previous") * factor))
+
+
+def first_seen_words(lines: DataFrame, *, ts_col: str = "recv_ts", size: str = "5 seconds",
+                     watermark: str | None = "0 seconds") -> DataFrame:
+    """``(word, first_ts)``: when each trimmed word first came, once for every window that holds it."""
+    lines = prepare_lines(lines, watermark_col=ts_col, watermark=watermark)
+    words = lines.select(ts_col, F.explode(comma_tokens("line")).alias("word")).withColumn("word", trim_control("word"))
+    seen = words.where(F.col("word") != "").groupBy(F.window(ts_col, size).alias("window"), "word")
+    return seen.agg(F.min(ts_col).alias("first_ts")).select("word", "first_ts")
+
+
+def sessions(lines: DataFrame, key: str, *, ts_col: str = "recv_ts", gap_seconds: int = 300,
+             watermark: str | None = "0 seconds") -> DataFrame:
+    """``(key, session_start, last_ts, n_rows)``: periods in which rows of a key follow each other by less than ``gap_seconds``."""
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"  # Spark joins rows that are exactly a gap apart
+    lines = prepare_lines(lines, watermark_col=ts_col, watermark=watermark)
+    found = lines.groupBy(F.session_window(ts_col, gap).alias("session"), key).agg(
+        F.max(ts_col).alias("last_ts"), F.count(F.lit(1)).alias("n_rows"))
+    return found.select(key, F.col("session.start").alias("session_start"), "last_ts", "n_rows")
+
+
 def top_words_per_window(counts: DataFrame, k: int = 3) -> DataFrame:
     """``(window_start, window_end, rank, word, count)``: the ``k`` most frequent
     words of every window, count descending then word ascending; ranks unique.

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallykit.functions.text import token_array
 from tallykit.operators import wordcount as wc
 from tallykit.plans.incremental import hourly_batches
-from tallykit.plans.text_jobs import LOWER_SQL
+from tallykit.plans.text_jobs import LOWER_SQL, TOKENIZE_SPACE_SQL
 from tallykit.sources.files import scan_lines
 from tallykit.sources.tables import read_table
 
@@ -44,6 +45,32 @@ def word_count_by_file_hour(spark: SparkSession, root: str) -> DataFrame:
                           "word", "count", (F.col("batch_id") == first).alias("is_new"))
 
 
+def corpus_words(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct words of the text corpus."""
+    return wc.tokenize(scan_lines(read_table(spark, root, "text_lines")), strip_cr=False).select("word").distinct()
+
+
+def word_collocations(spark: SparkSession, root: str, least: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Neighbouring words of a line that occur together far more often than chance would have it.
+
+    ``score`` is the log-likelihood ratio of the pair; 10.83 leaves a chance of 0.1%. Pairs are counted in
+    every task first, and the counts of their words are sums over the counted pairs.
+    """
+    tokens = scan_lines(read_table(spark, root, "text_lines")).select(token_array("line", strip_cr=False).alias("words"))
+    tokens = tokens.where(F.size("words") > 1).withColumn("n", F.size("words") - 1)
+    total = float(tokens.agg(F.sum("n")).first()[0] or 0)
+    both = F.zip_with(F.slice("words", F.lit(1), F.col("n")), F.slice("words", F.lit(2), F.col("n")),
+                      lambda a, b: F.struct(a.alias("word1"), b.alias("word2")))
+    counts = tokens.select(F.inline(both)).groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("count"))
+    of = lambda word, name: counts.groupBy(word).agg(F.sum("count").cast("double").alias(name))
+    pairs = counts.where(F.col("count") >= least).join(of("word1", "a"), "word1").join(of("word2", "b"), "word2")
+    a, b, c = F.col("a"), F.col("b"), F.col("count").cast("double")
+    cells = [(c, a * b), (a - c, a * (total - b)), (b - c, (total - a) * b), (total - a - b + c, (total - a) * (total - b))]
+    terms = [F.when(seen > 0, seen * F.log(seen * total / expected)).otherwise(0.0) for seen, expected in cells]
+    scored = pairs.where(c * total > a * b).withColumn("score", 2 * (terms[0] + terms[1] + terms[2] + terms[3]))
+    return scored.where(F.col("score") > min_score).select("word1", "word2", "count", "score")
+
+
 # --- SQL statements of the same results ------------------------------------
 
 _FILE_COUNTS_SQL = f"""
@@ -67,3 +94,15 @@ WITH hours AS (SELECT to_timestamp(epoch_us(arrived_ts) // {_HOUR} * 3600) AS wi
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, word, count,
        window_start = min(window_start) OVER (PARTITION BY word) AS is_new FROM hours
 """
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH pairs AS (SELECT word AS word1, lead(word) OVER (PARTITION BY line_id ORDER BY token_no) AS word2 FROM ({TOKENIZE_SPACE_SQL})),
+counted AS (SELECT word1, word2, count(*) AS c FROM pairs WHERE word2 IS NOT NULL GROUP BY ALL),
+summed AS (SELECT *, CAST(sum(c) OVER (PARTITION BY word1) AS DOUBLE) AS a, CAST(sum(c) OVER (PARTITION BY word2) AS DOUBLE) AS b,
+                  CAST(sum(c) OVER () AS DOUBLE) AS p FROM counted),
+cells AS (SELECT *, [c, a - c, b - c, p - a - b + c] AS seen,
+                 [a * b / p, a * (p - b) / p, (p - a) * b / p, (p - a) * (p - b) / p] AS expected FROM summed WHERE c >= 5 AND c * p > a * b)
+SELECT * FROM (SELECT word1, word2, CAST(c AS BIGINT) AS count,
+                      2 * list_sum([CASE WHEN seen[i] > 0 THEN seen[i] * ln(seen[i] / expected[i]) ELSE 0 END FOR i IN [1, 2, 3, 4]]) AS score
+               FROM cells) WHERE score > 10.83
+"""

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallykit.operators import windows as win
 from tallykit.operators.wordcount import render_record_lines, render_tuple_lines
 from tallykit.sources.merge import upsert
-from tallykit.streaming.source import LINE_SCHEMA, close_input, init_control, last_window_end, line_stream
+from tallykit.streaming.source import LINE_SCHEMA, SENDER_SCHEMA, close_input, init_control, last_window_end, line_stream
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,10 @@ def _drive(spark: SparkSession, paths: StreamPaths, start: Callable[[], Streamin
             run(start, allow_late)
 
 
-def _lines(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None) -> DataFrame:
+def _lines(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None, schema: str = LINE_SCHEMA) -> DataFrame:
     if paths.control is not None:
-        init_control(spark, paths.control)
-    return line_stream(spark, paths.source, max_files_per_trigger=max_files_per_trigger,
+        init_control(spark, paths.control, schema)
+    return line_stream(spark, paths.source, schema=schema, max_files_per_trigger=max_files_per_trigger,
                        control_path=paths.control)
 
 
@@ -172,6 +173,66 @@ def trending_words(spark: SparkSession, paths: StreamPaths, *, k: int = 3, water
            allow_late=allow_late)
 
 
+def word_bursts(spark: SparkSession, paths: StreamPaths, *, watermark: str = "0 seconds",
+                max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = False) -> None:
+    """Alerts for words that suddenly become frequent, appended once per closed window."""
+    bursts = win.word_bursts(_lines(spark, paths, max_files_per_trigger), watermark=watermark)
+    _drive(spark, paths, _append_files(bursts, paths), finish, size="5 seconds", watermark=watermark, allow_late=allow_late)
+
+
+def new_words(spark: SparkSession, paths: StreamPaths, known: DataFrame, *, watermark: str = "0 seconds",
+              max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = False) -> None:
+    """Announce each word of the stream once, when it first came, and whether ``known`` holds it (``in_corpus``).
+
+    ``known`` has distinct words in column ``word``. Every micro-batch reads it, so pass a stored table.
+    Windows close in order, so a word that earlier batches have not announced is new. Each batch
+    writes a folder of its own, overwritten on replay, and compares only with those before it: a restart
+    neither repeats nor loses a word.
+    """
+    seen = win.first_seen_words(_lines(spark, paths, max_files_per_trigger), watermark=watermark)
+    listed = known.select("word", F.lit(True).alias("in_corpus"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        words = batch.groupBy("word").agg(F.min("first_ts").alias("first_ts"))
+        if batch_id:
+            told = spark.read.schema("word STRING, batch BIGINT").parquet(paths.sink).where(F.col("batch") < batch_id)
+            words = words.join(told, "word", "left_anti")
+        words = words.join(listed, "word", "left").select("word", "first_ts", F.coalesce("in_corpus", F.lit(False)).alias("in_corpus"))
+        words.write.mode("overwrite").parquet(f"{paths.sink}/batch={batch_id}")
+
+    _drive(spark, paths, _for_each_batch(seen, paths, "append", handle), finish, size="5 seconds", watermark=watermark,
+           allow_late=allow_late)
+
+
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def sender_sessions(spark: SparkSession, paths: StreamPaths, *, gap_seconds: int = 300, watermark: str = "0 seconds",
+                    max_files_per_trigger: int | None = 1, finish: bool = False, allow_late: bool = False) -> None:
+    """Periods in which each sender was active, appended once, after ``gap_seconds`` of silence.
+
+    Every task merges its own rows into sessions before the shuffle, so a busy sender is a few rows per task.
+    """
+    lines = _lines(spark, paths, max_files_per_trigger, SENDER_SCHEMA)
+    append = _append_files(win.sessions(lines, "sender_id", gap_seconds=gap_seconds, watermark=watermark), paths)
+
+    def start() -> StreamingQuery:
+        before = spark.conf.get(MERGE_SESSIONS_EARLY)
+        spark.conf.set(MERGE_SESSIONS_EARLY, "true")  # a query keeps the settings it was started with
+        try:
+            return append()
+        finally:
+            spark.conf.set(MERGE_SESSIONS_EARLY, before)
+
+    run(start, allow_late)
+    if finish:
+        last = spark.read.schema(SENDER_SCHEMA).parquet(paths.source).agg(F.max("recv_ts")).first()[0]
+        if last is not None:
+            end = last + timedelta(seconds=gap_seconds, milliseconds=1)  # watermarks are cut to milliseconds
+            close_input(spark, paths.control, end, watermark, SENDER_SCHEMA)
+            run(start, allow_late)
+
+
 def _hour_bucket(col: str) -> F.Column:
     """Hours since 1970-01-01 00:00 UTC, a partition key independent of the session time zone."""
     return F.floor(F.unix_micros(F.col(col)) / F.lit(3_600_000_000)).cast("int")

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 END_FLAG = "end_of_input"
 
 LINE_SCHEMA = "seq BIGINT, port INT, sent_ts TIMESTAMP, recv_ts TIMESTAMP, line STRING"
+SENDER_SCHEMA = "sender_id BIGINT, msg_no BIGINT, sent_ts TIMESTAMP, recv_ts TIMESTAMP, line STRING"
 
 
 def _schema(schema: str | T.StructType) -> T.StructType:

@@ -12,6 +12,7 @@ CASES = [
     (sender_jobs.sender_clock_report, sender_jobs.SENDER_CLOCK_REPORT_SQL),
     (sender_jobs.skew_corrected_word_count, sender_jobs.SKEW_CORRECTED_WORD_COUNT_SQL),
     (vocabulary_jobs.file_keywords, vocabulary_jobs.FILE_KEYWORDS_SQL),
+    (vocabulary_jobs.word_collocations, vocabulary_jobs.WORD_COLLOCATIONS_SQL),
     (vocabulary_jobs.word_count_by_file_hour, vocabulary_jobs.WORD_COUNT_BY_FILE_HOUR_SQL),
 ]
 
