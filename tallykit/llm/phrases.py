@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallykit.llm.common import written
-from tallykit.llm.similar import BASE, CHUNK, INVERSE, mix, powers
+from tallykit.llm.similar import BASE, INVERSE, mix, powers
 
 #: Blanks stand between words. Phrases don't reach across breaks.
 BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
+#: Bytes of text that are split at a time; a longer text is split whole.
+CHUNK = 1 << 20
 #: Most bits of a filter; see ``seen_in``.
 FILTER_BITS = 1 << 27
 
