@@ -90,9 +90,10 @@ def stream_label_points(spark: SparkSession, root: str, rounds: int = 10) -> Dat
     seeds = km.collect_centroids(read_table(spark, root, "start_centroids"))
     final = km.fit(points, seeds, rounds)[1]
     base = new_scratch(spark, "label_stream")
-    paths = jobs.StreamPaths(source=root, sink=f"{base}/sink", checkpoint=f"{base}/checkpoint")
-    label_stream(spark, paths, [c.as_tuple() for c in final],
-                 glob=table_path(root, "plane_points").rsplit("/", 1)[1])
+    # a stream takes a single file only by a pattern; this one matches a file as well as a folder of files
+    source = table_path(root, "plane_points").removesuffix("t") + "[t]"
+    paths = jobs.StreamPaths(source, sink=f"{base}/sink", checkpoint=f"{base}/checkpoint")
+    label_stream(spark, paths, [c.as_tuple() for c in final], max_files_per_trigger=None)
     return spark.read.parquet(paths.sink).select("point_id", "id")
 
 

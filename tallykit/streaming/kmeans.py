@@ -26,12 +26,13 @@ def point_stream(spark: SparkSession, path: str, *, glob: str | None = None,
 
 
 def label_stream(spark: SparkSession, paths: StreamPaths, centroids: Sequence[Sequence], *,
-                 glob: str | None = None) -> None:
+                 glob: str | None = None, max_files_per_trigger: int | None = 1) -> None:
     """Label every arriving point with the nearest of ``centroids``, fixed before
     the stream starts; ``(point_id, id)`` rows are appended to the sink and the
     checkpoint lets a restarted job continue without repeating a point."""
     cents = [tuple(c) for c in centroids]
-    labelled = km.assign(point_stream(spark, paths.source, glob=glob), cents).select("point_id", "id")
+    points = point_stream(spark, paths.source, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    labelled = km.assign(points, cents).select("point_id", "id")
 
     def start():
         return (labelled.writeStream.format("parquet").outputMode("append")
@@ -42,7 +43,7 @@ def label_stream(spark: SparkSession, paths: StreamPaths, centroids: Sequence[Se
 
 
 def online_kmeans(spark: SparkSession, paths: StreamPaths, seeds: Sequence[Sequence], *,
-                  decay: float = 1.0) -> None:
+                  decay: float = 1.0, max_files_per_trigger: int | None = 1) -> None:
     """Update centroids with every micro-batch of points, starting from ``seeds``.
 
     Each batch is assigned to the current centroids; an id's centroid moves
@@ -55,7 +56,7 @@ def online_kmeans(spark: SparkSession, paths: StreamPaths, seeds: Sequence[Seque
     and a batch reads those of the batch before it, so a replayed batch
     rewrites the same result.
     """
-    points = point_stream(spark, paths.source)
+    points = point_stream(spark, paths.source, max_files_per_trigger=max_files_per_trigger)
     start_cents = [km.Centroid(int(c[0]), float(c[1]), float(c[2]), 0) for c in km.sorted_centroids(seeds)]
 
     def current(batch_id: int) -> list[km.Centroid]:

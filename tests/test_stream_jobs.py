@@ -82,3 +82,12 @@ def test_approx_point_quantiles(spark, request, which):
             target = math.ceil(r["p"] * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r["value"]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.001 * n + 1
+
+
+def test_labels_points_of_a_table_of_several_files(spark):
+    root = new_scratch(spark, "points-in-a-folder")
+    points = [(i, float(i % 7), float(i % 3)) for i in range(40)]
+    spark.createDataFrame(points, "point_id BIGINT, x DOUBLE, y DOUBLE").repartition(3).write.parquet(f"{root}/plane_points.parquet")
+    spark.createDataFrame([(1, 0.0, 0.0), (2, 6.0, 2.0)], "id INT, x DOUBLE, y DOUBLE").write.parquet(f"{root}/start_centroids.parquet")
+    want = kj.kmeans_labels(spark, root).select("point_id", "id")
+    assert sorted(map(tuple, sj.stream_label_points(spark, root).collect())) == sorted(map(tuple, want.collect()))
