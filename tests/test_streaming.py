@@ -132,3 +132,13 @@ def test_port_argument_falls_back_to_default():
     assert jobs.port_argument(None) == 9999
     assert jobs.port_argument("abc") == 9999
     assert jobs.port_argument("90.5") == 9999
+
+
+@pytest.mark.parametrize("render", ["tuple"])
+def test_text_sink_has_one_file_per_window(spark, render):
+    base, paths = _paths()
+    _write(spark, f"{base}/source", 0, [(s, ",".join("abcdefghijklmnop")) for s in (0.0, 5.0)])
+    jobs.window_word_count(spark, paths, render=render, finish=True)
+    assert jobs.read_partitioned_lines(spark, paths.sink).count() == 32
+    for window in (d for d in os.listdir(paths.sink) if d.startswith("window_start=")):
+        assert sum(f.endswith(".txt") for f in os.listdir(f"{paths.sink}/{window}")) == 1
