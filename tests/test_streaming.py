@@ -134,7 +134,7 @@ def test_port_argument_falls_back_to_default():
     assert jobs.port_argument("90.5") == 9999
 
 
-@pytest.mark.parametrize("render", ["tuple"])
+@pytest.mark.parametrize("render", ["tuple", "record"])
 def test_text_sink_has_one_file_per_window(spark, render):
     base, paths = _paths()
     _write(spark, f"{base}/source", 0, [(s, ",".join("abcdefghijklmnop")) for s in (0.0, 5.0)])
