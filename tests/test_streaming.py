@@ -7,6 +7,7 @@ import os
 import tempfile
 import time
 from contextlib import nullcontext
+from dataclasses import replace
 
 import pytest
 
@@ -142,3 +143,13 @@ def test_text_sink_has_one_file_per_window(spark, render):
     assert jobs.read_partitioned_lines(spark, paths.sink).count() == 32
     for window in (d for d in os.listdir(paths.sink) if d.startswith("window_start=")):
         assert sum(f.endswith(".txt") for f in os.listdir(f"{paths.sink}/{window}")) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.window_word_count, jobs.word_totals])
+def test_state_has_the_chosen_number_of_partitions(spark, job):
+    base, paths = _paths()
+    _write(spark, f"{base}/source", 0, FILES[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job(spark, replace(paths, state_partitions=3))
+    assert sorted(d for d in os.listdir(f"{paths.checkpoint}/state/0") if d.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
