@@ -105,6 +105,13 @@ def test_pack_places_every_piece(spark):
         assert sum(n for _, n in places) <= 16
 
 
+def test_pack_shuffles_no_token_ids(spark, capsys):
+    pieces = spark.range(50).select(F.lit(b"ids").alias("ids"), (F.col("id") % 4 + 1).alias("length"))
+    packing.pack(pieces, 4).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "row#" in columns]
+
+
 def test_codes_round_trip():
     sizes = np.array([0, 1, 5, 0, 4])
     values = np.array([0, 255, 256, 65536, 1 << 24, (1 << 32) - 1, 7, 8, 9, 10], dtype="<u4")
