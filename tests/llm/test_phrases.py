@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from tallykit.llm import jobs
-from tallykit.llm.phrases import find_phrases
+from tallykit.llm.phrases import find_phrases, likely_pairs, word_pairs
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -49,3 +51,10 @@ def test_overlaps_ties_breaks_and_nulls(spark):
         want = plain_phrases([r[:2] for r in rows], least=3, most_words=most_words, best=7)
         assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
     assert find_phrases(docs.where("false"), docs["lang"]).collect() == []
+
+
+def test_pairs_know_the_word_that_follows(spark):
+    docs = spark.createDataFrame([("x", 1, "a b c. a b c, b c d"), ("x", 1, "b c")], "group string, _hash bigint, text string")
+    every = lambda hashes: np.ones(len(hashes), dtype=bool)
+    found = word_pairs(docs, every, likely_pairs(docs, every, least=2)).select("first", "second", "third").collect()
+    assert Counter(map(tuple, found)) == {("a", "b", "c"): 2, ("b", "c", None): 4}
