@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from array import array
+from timeit import repeat
 
 import pytest
 
-from tallykit.llm.tokens import encoder
+from tallykit.llm.tokens import CUT_OFF, UNUSUAL, encoder
 
 TEXTS = ["", "a   b", " x", "  y  ", "a \n b", "a \t \n c", "don't stop, it's", "<|endoftext|> a", "é Σας ΟΔΟΣ, İ.", "5, x7. ...,",
-         "Café\r\nÜber_all 12.5", "日本語, テ", "éa ǅ ẞ", "K ª º ʰa"]
+         "Café\r\nÜber_all 12.5", "日本語, テ", "''s it'll'd 'x_y' a_'re 3's", "éa ǅ ẞ", "K ª º ʰa"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -24,3 +25,9 @@ def test_ids_are_those_of_the_library(name):
     encode = encoder(definition)
     for text in TEXTS:
         assert array("I", encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_letters_are_skipped_while_signs_are_cut_off():
+    letters = "some words without any signs " * 20_000
+    cut, plain = (min(repeat(lambda: pattern.search(letters), number=1, repeat=7)) for pattern in (CUT_OFF, UNUSUAL))
+    assert cut < 5 * plain
